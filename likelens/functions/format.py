@@ -18,7 +18,7 @@ def format_fixed(x: str | Column, decimals: int = 2) -> Column:
     pattern has these semantics; ``format_string('%.2f')`` and ``bround`` do not.
     """
     pattern = "0." + "0" * decimals if decimals > 0 else "0"
-    return F.format_number(_col(x), pattern)
+    return F.call_function("format_number", _col(x), F.lit(pattern))
 
 
 def format_label(template: str, *columns: str | Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from likelens.operators.dedupe import distinct_by_id
-from likelens.plans.social import save_table
+from likelens.sources.catalog import save_table
 from likelens.sources.tables import read_table
 
 

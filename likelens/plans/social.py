@@ -24,6 +24,7 @@ from likelens.operators.dedupe import distinct_by_id
 from likelens.operators.engagement import (daily_like_counts, like_totals,
                                            likes_per_post_and_user, spike_scores, spikes)
 from likelens.operators.ranking import top_k, top_k_per_group, with_position
+from likelens.sources.catalog import save_table
 from likelens.sources.tables import read_social, read_table
 
 #: The instant the registered recency queries are evaluated at, so their results are repeatable.
@@ -107,13 +108,6 @@ WHERE s.spike_ratio > 2.0
 """
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace table ``name`` in the session catalog with ``df`` (also when ``df`` is empty) and
-    return a reader of the saved table.  The saved table is unsorted and uncapped."""
-    df.write.mode("overwrite").saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 def viral_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find spiking post-days and save them as table ``viral_posts``."""
     _, posts, likes = read_social(spark, data_dir)

@@ -25,6 +25,7 @@ from likelens.operators.engagement import (daily_like_counts, like_totals,
                                            likes_per_post_and_user, spike_scores, spikes)
 from likelens.operators.ranking import top_k, top_k_per_group, with_position
 from likelens.sources.catalog import save_table
+from likelens.sources.jdbc import JdbcConnection, read_table_jdbc, write_table_jdbc
 from likelens.sources.tables import read_social, read_table
 
 #: The instant the registered recency queries are evaluated at, so their results are repeatable.
@@ -108,10 +109,16 @@ WHERE s.spike_ratio > 2.0
 """
 
 
-def viral_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find spiking post-days and save them as table ``viral_posts``."""
+def viral_posts_job(spark: SparkSession, data_dir: str, jdbc: JdbcConnection | None = None,
+                    table: str = "viral_posts") -> DataFrame:
+    """Find spiking post-days and save them as ``table``, replacing earlier contents (also with
+    an empty result): in the session catalog, or in a relational database when ``jdbc`` is given."""
     _, posts, likes = read_social(spark, data_dir)
-    return save_table(viral_posts(posts, likes), "viral_posts")
+    result = viral_posts(posts, likes)
+    if jdbc is not None:
+        write_table_jdbc(result, jdbc, table, mode="overwrite")
+        return read_table_jdbc(spark, jdbc, table)
+    return save_table(result, table)
 
 
 def viral_authors(posts: DataFrame, likes: DataFrame) -> DataFrame:

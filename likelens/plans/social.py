@@ -24,6 +24,7 @@ from likelens.operators.dedupe import distinct_by_id
 from likelens.operators.engagement import (daily_like_counts, like_totals,
                                            likes_per_post_and_user, spike_scores, spikes)
 from likelens.operators.ranking import top_k, top_k_per_group, with_position
+from likelens.operators.skew import split_hot_join
 from likelens.sources.catalog import save_table
 from likelens.sources.jdbc import JdbcConnection, read_table_jdbc, write_table_jdbc
 from likelens.sources.tables import read_social, read_table
@@ -293,7 +294,7 @@ def posts_with_likes(posts: DataFrame, likes: DataFrame) -> DataFrame:
     post_rows = unique_posts(posts, "user_id", "content", "created_at").withColumnRenamed("id", "post_id")
     like_rows = distinct_by_id(likes, "post_id", "user_id", "liked_at").select(
         F.col("id").alias("like_id"), "post_id", F.col("user_id").alias("liker_id"), "liked_at")
-    matched = like_rows.join(post_rows, "post_id", "inner")
+    matched = split_hot_join(like_rows, post_rows.withColumnRenamed("post_id", "_pid"), "post_id", "_pid")
     liked_ids = like_rows.select("post_id").distinct()
     unliked = post_rows.join(liked_ids, "post_id", "left_anti").select(
         "post_id", "user_id", "content", "created_at",
@@ -396,9 +397,8 @@ def likes_before_creation(posts: DataFrame, likes: DataFrame) -> DataFrame:
     like_rows = distinct_by_id(likes.where(F.col("liked_at").isNotNull()),
                                "post_id", "user_id", "liked_at")
     post_rows = unique_posts(posts.where(F.col("created_at").isNotNull()), "created_at")
-    joined = like_rows.join(post_rows.withColumnRenamed("id", "pid"),
-                            (like_rows["post_id"] == F.col("pid"))
-                            & (like_rows["liked_at"] < F.col("created_at")), "inner")
+    joined = split_hot_join(like_rows, post_rows.withColumnRenamed("id", "pid"), "post_id", "pid",
+                            extra=F.col("liked_at") < F.col("created_at"))
     return joined.select(F.col("id").alias("like_id"), "post_id", "user_id", "liked_at",
                          "created_at", seconds_between("created_at", "liked_at").alias("lead_seconds"))
 
@@ -479,8 +479,7 @@ def post_age_curve(posts: DataFrame, likes: DataFrame) -> DataFrame:
 
     like_rows = distinct_by_id(likes.where(F.col("liked_at").isNotNull()), "post_id", "liked_at")
     post_rows = unique_posts(posts.where(F.col("created_at").isNotNull()), "created_at")
-    joined = like_rows.join(post_rows.withColumnRenamed("id", "pid"),
-                            like_rows["post_id"] == F.col("pid"), "inner")
+    joined = split_hot_join(like_rows, post_rows.withColumnRenamed("id", "pid"), "post_id", "pid")
     age = F.floor((F.unix_micros("liked_at") - F.unix_micros("created_at")) / F.lit(MICROS_PER_DAY))
     counts = joined.groupBy(age.cast("int").alias("age_days")).agg(F.count(F.lit(1)).alias("n_likes"))
     running = Window.orderBy("age_days").rowsBetween(Window.unboundedPreceding, 0)

@@ -78,6 +78,16 @@ FROM {DISTINCT_SALES} s WHERE category IS NOT NULL GROUP BY category
 """
 
 
+def sales_summary_by_join(purchases: DataFrame) -> DataFrame:
+    """The same summary as two aggregates joined on their shared ``category`` column (which
+    appears once).  The inner join drops the NULL category, which each aggregate keeps.  Kept for
+    callers who hold the two aggregates already; :func:`sales_summary` needs one scan instead of
+    two."""
+    totals = revenue_by_category(purchases)
+    means = avg_revenue_by_category(purchases)
+    return totals.join(means, "category", "inner").select("category", "total_revenue", "avg_revenue")
+
+
 def quantity_by_product(purchases: DataFrame) -> DataFrame:
     """Units sold per (category, product), returns and zeros included."""
     return (unique_sales(purchases).groupBy("category", "product")

@@ -1,0 +1,59 @@
+"""Generated data is repeatable, sized as asked and passes every constraint check."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from likelens.plans import checks, sales
+from likelens.plans.generate import generate_likes, generate_posts, generate_users
+from likelens.sources.rows import count_rows, integer_range
+from tests.test_sales import TEN_SALES
+from tests.builders import sales_df
+
+
+def world(spark, seed=3):
+    users = generate_users(spark, 20, seed)
+    posts = generate_posts(users, 5, seed, spread_days=30)
+    likes = generate_likes(posts, users, 7, seed, spread_days=30)
+    return users, posts, likes
+
+
+def test_sizes_and_constraints(spark):
+    users, posts, likes = world(spark)
+    u, p, l = users.drop("user_index"), posts.drop("user_index", "post_index"), likes
+    assert u.count() == 20
+    per_user = p.groupBy("user_id").count().agg(F.min("count"), F.max("count")).first()
+    assert 1 <= per_user[0] and per_user[1] <= 5
+    per_post = l.groupBy("post_id").count().agg(F.min("count"), F.max("count")).first()
+    assert 1 <= per_post[0] and per_post[1] <= 7
+    for check in (checks.check_primary_key, checks.check_foreign_key, checks.check_uuid):
+        assert check(u, p, l).count() == 0
+    assert checks.check_allowed_values(u).count() == 0
+
+
+def test_likers_come_from_earlier_users(spark):
+    users, posts, likes = world(spark)
+    idx = {r.id: r.user_index for r in users.collect()}
+    author = {r.id: r.user_index for r in posts.collect()}
+    assert all(idx[r.user_id] <= author[r.post_id] for r in likes.collect())
+
+
+def test_repeatable_and_independent_of_partitioning(spark):
+    a = sorted(map(tuple, world(spark)[2].collect()))
+    users = generate_users(spark, 20, 3).repartition(7)
+    posts = generate_posts(users, 5, 3, spread_days=30).repartition(3)
+    b = sorted(map(tuple, generate_likes(posts, users, 7, 3, spread_days=30).collect()))
+    assert a == b
+    assert a != sorted(map(tuple, world(spark, seed=4)[2].collect()))
+
+
+def test_range_has_999_numbers(spark):
+    assert count_rows(integer_range(spark, 1, 1000)).first().n == 999
+
+
+def test_summary_by_join_equals_single_pass(spark):
+    rows = TEN_SALES + [(11, "Producto K", None, 10, 1)]
+    df = sales_df(spark, rows)
+    one = sorted(map(tuple, sales.sales_summary(df).collect()))
+    two = sorted(map(tuple, sales.sales_summary_by_join(df).collect()))
+    assert one == two

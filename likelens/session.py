@@ -50,10 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
-    path = tempfile.mkdtemp(prefix="likelens-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="likelens-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:

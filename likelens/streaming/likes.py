@@ -2,28 +2,31 @@
 and an exactly-once copy of the stream.
 
 The likes stream is read from a folder of parquet files in arrival order.  Re-delivered copies
-(identical rows with the same id, up to six hours of arrival later) are removed inside the
-query: rows with a timestamp by a watermarked de-duplication whose state expires three days of
-event time after the row (so rows up to two days late are still recognised), rows without one by
-an unbounded de-duplication whose state holds only those rare rows.
+(identical rows with the same id) are removed exactly, however late they arrive: every
+micro-batch is checked against a log of the unique likes seen so far, partitioned by micro-batch
+and by the UTC day of ``liked_at``.  A copy carries the same timestamp as the original, so only
+the days present in the micro-batch are read -- a late like costs a lookup in its own day, and is
+never dropped the way rows behind an event-time watermark are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from likelens.functions.time import utc_day
+from likelens.operators.batches import BatchLedger
 from likelens.operators.engagement import filter_spikes, with_moving_average, with_spike_ratio
 from likelens.operators.ranking import top_k
 from likelens.sources.tables import POST_LIKES
 from likelens.streaming.sinks import DeltaLog, SnapshotTable
 
-#: How far behind the newest event time a like may arrive and still be de-duplicated and counted.
-LATENESS = "3 days"
+LIKE_COLUMNS = ["id", "post_id", "user_id", "liked_at"]
+_LOG_SCHEMA = "id string, post_id string, user_id string, liked_at timestamp, batch_id string, day string"
 
 
 def like_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -32,12 +35,44 @@ def like_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
             .parquet(source))
 
 
-def unique_likes(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """The stream with re-delivered copies removed: every like id is emitted once."""
-    timed = (stream.where(F.col("liked_at").isNotNull()).withWatermark("liked_at", lateness)
-             .dropDuplicatesWithinWatermark(["id"]))
-    untimed = stream.where(F.col("liked_at").isNull()).dropDuplicates(["id"])
-    return timed.unionByName(untimed)
+class UniqueLikeLog:
+    """Every like id seen so far, once, stored under ``path/batch_id=<n>/day=<UTC day>``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.ledger = BatchLedger(spark, f"{self.path}_batches")
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the micro-batch's likes not seen before and return them.
+
+        Re-running the same micro-batch after a failure rewrites its own partition and returns
+        the same rows, because earlier micro-batches are the only ones it is checked against.
+        """
+        key = str(batch_id)
+        rows = batch.select(*LIKE_COLUMNS).distinct().withColumn(
+            "day", F.coalesce(utc_day("liked_at").cast("string"), F.lit("none")))
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        earlier = sorted(self.ledger.done() - {key})
+        if days and earlier:
+            seen = (self.spark.read.schema(_LOG_SCHEMA).option("basePath", self.path).parquet(self.path)
+                    .where(F.col("batch_id").isin(earlier) & F.col("day").isin(days)).select("id"))
+            rows = rows.join(seen, "id", "left_anti")
+        target = f"{self.path}/batch_id={key}"
+        rows.write.mode("overwrite").partitionBy("day").parquet(target)
+        self.ledger.record(key)
+        try:
+            return self.spark.read.schema(POST_LIKES).parquet(target).select(*LIKE_COLUMNS)
+        except AnalysisException:
+            return self.spark.createDataFrame([], POST_LIKES)
+
+    def rows(self) -> DataFrame:
+        """All unique likes recorded so far."""
+        done = sorted(self.ledger.done())
+        if not done:
+            return self.spark.createDataFrame([], POST_LIKES)
+        logged = self.spark.read.schema(_LOG_SCHEMA).option("basePath", self.path).parquet(self.path)
+        return logged.where(F.col("batch_id").isin(done)).select(*LIKE_COLUMNS)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -57,16 +92,15 @@ def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
 # --------------------------------------------------------------------------- exactly-once copy
 
 def dedupe_stream(spark: SparkSession, source: str, state: str, once: bool = True) -> StreamingQuery:
-    """Append every like id exactly once to the sink table under ``state``."""
-    log = DeltaLog(spark, f"{state}/unique_likes", "id string, post_id string, user_id string, liked_at timestamp")
-    query = _start(unique_likes(like_stream(spark, source)), log.write, f"{state}/checkpoint",
+    """Append every like id exactly once to the sink under ``state``, across restarts too."""
+    log = UniqueLikeLog(spark, f"{state}/unique_likes")
+    query = _start(like_stream(spark, source), lambda b, i: log.add(b, i), f"{state}/checkpoint",
                    "dedupe_likes", once)
     return _run(query, once)
 
 
 def deduped_likes(spark: SparkSession, state: str) -> DataFrame:
-    log = DeltaLog(spark, f"{state}/unique_likes", "id string, post_id string, user_id string, liked_at timestamp")
-    return log.changes().drop("batch_id")
+    return UniqueLikeLog(spark, f"{state}/unique_likes").rows()
 
 
 # --------------------------------------------------------------------------- daily counts
@@ -77,14 +111,16 @@ _DAILY = "post_id string, like_date date, daily_likes long"
 def daily_counts_stream(spark: SparkSession, source: str, state: str, once: bool = True) -> StreamingQuery:
     """Keep per-post daily like counts current: each micro-batch adds its new likes' counts."""
     log = DeltaLog(spark, f"{state}/daily", _DAILY)
+    unique = UniqueLikeLog(spark, f"{state}/unique_likes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.where(F.col("liked_at").isNotNull())
+        fresh = unique.add(batch, batch_id)
+        delta = (fresh.where(F.col("liked_at").isNotNull())
                  .groupBy("post_id", utc_day("liked_at").alias("like_date"))
                  .agg(F.count(F.lit(1)).alias("daily_likes")))
         log.write(delta, batch_id)
 
-    return _run(_start(unique_likes(like_stream(spark, source)), handle, f"{state}/checkpoint",
+    return _run(_start(like_stream(spark, source), handle, f"{state}/checkpoint",
                        "daily_likes", once), once)
 
 
@@ -102,14 +138,15 @@ _HOURLY = "window_start timestamp, post_id string, n long"
 def hourly_windows_stream(spark: SparkSession, source: str, state: str, once: bool = True) -> StreamingQuery:
     """Count likes in tumbling event-time hours; late rows update their own window."""
     log = DeltaLog(spark, f"{state}/hourly", _HOURLY)
+    unique = UniqueLikeLog(spark, f"{state}/unique_likes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.where(F.col("liked_at").isNotNull())
+        delta = (unique.add(batch, batch_id).where(F.col("liked_at").isNotNull())
                  .groupBy(F.window("liked_at", "1 hour").start.alias("window_start"), "post_id")
                  .agg(F.count(F.lit(1)).alias("n")))
         log.write(delta, batch_id)
 
-    return _run(_start(unique_likes(like_stream(spark, source)), handle, f"{state}/checkpoint",
+    return _run(_start(like_stream(spark, source), handle, f"{state}/checkpoint",
                        "hourly_windows", once), once)
 
 
@@ -139,7 +176,12 @@ def _merge_totals(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
 def like_totals_stream(spark: SparkSession, source: str, state: str, once: bool = True) -> StreamingQuery:
     """Keep a running total and latest like time per post, one snapshot per micro-batch."""
     table = SnapshotTable(spark, f"{state}/totals", _TOTALS, _merge_totals)
-    return _run(_start(unique_likes(like_stream(spark, source)), table.write, f"{state}/checkpoint",
+    unique = UniqueLikeLog(spark, f"{state}/unique_likes")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.write(unique.add(batch, batch_id), batch_id)
+
+    return _run(_start(like_stream(spark, source), handle, f"{state}/checkpoint",
                        "like_totals", once), once)
 
 
@@ -163,21 +205,23 @@ def viral_alerts_stream(spark: SparkSession, source: str, state: str, window_row
                         threshold: float = 2.0, once: bool = True) -> StreamingQuery:
     """Emit the current spike rows of every post a micro-batch touched.
 
-    Daily counts are kept as a change log; after each micro-batch the full daily series of the
-    touched posts (at most one row per day each) is re-scored, so a late like can create, change
-    or remove a spike.  The alert table keeps, per post, the rows of the latest batch that touched
+    Daily counts of the new unique likes are kept as a change log; after each micro-batch the
+    full daily series of the touched posts (at most one row per day each) is re-scored, so a late
+    like can create, change or remove a spike.  The alert table keeps, per post, the rows of the latest batch that touched
     it.
     """
     log = DeltaLog(spark, f"{state}/daily", _DAILY)
     alerts = DeltaLog(spark, f"{state}/alerts", _ALERTS)
     touched_log = DeltaLog(spark, f"{state}/touched", "post_id string")
+    unique = UniqueLikeLog(spark, f"{state}/unique_likes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.where(F.col("liked_at").isNotNull())
+        delta = (unique.add(batch, batch_id).where(F.col("liked_at").isNotNull())
                  .groupBy("post_id", utc_day("liked_at").alias("like_date"))
                  .agg(F.count(F.lit(1)).alias("daily_likes")))
         log.write(delta, batch_id)
-        touched = spark.read.parquet(f"{state}/daily/data/batch_id={batch_id}").select("post_id").distinct()
+        touched = (spark.read.schema(_DAILY).parquet(f"{state}/daily/data/batch_id={batch_id}")
+                   .select("post_id").distinct())
         series = (log.changes().join(touched, "post_id", "left_semi")
                   .groupBy("post_id", "like_date").agg(F.sum("daily_likes").alias("daily_likes")))
         scored = filter_spikes(with_spike_ratio(with_moving_average(series, window_rows)),
@@ -185,7 +229,7 @@ def viral_alerts_stream(spark: SparkSession, source: str, state: str, window_row
         alerts.write(scored, batch_id)
         touched_log.write(touched, batch_id)
 
-    return _run(_start(unique_likes(like_stream(spark, source)), handle, f"{state}/checkpoint",
+    return _run(_start(like_stream(spark, source), handle, f"{state}/checkpoint",
                        "viral_alerts", once), once)
 
 

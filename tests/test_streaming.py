@@ -83,3 +83,15 @@ def test_word_count_stream(spark):
         text_streams.word_count_stream(spark, f"{root}/in", f"{root}/state")
     want = collections.Counter(w for b in batches for x in b for w in x.lower().split())
     assert {r.word: r.n for r in text_streams.word_counts(spark, f"{root}/state").collect()} == want
+
+
+def test_very_late_likes_still_count(spark):
+    root = tempfile.mkdtemp(prefix="likelens-stream-")
+    early = daily_series(spark, "p1", [2, 3], days=[20, 21], month=3)
+    late = [("late-old", "p1", "u8", ts(2024, 1, 5, 8))] + early[:1]   # two months late, and a copy
+    deliver(spark, f"{root}/in", early)
+    streams.daily_counts_stream(spark, f"{root}/in", f"{root}/state")
+    deliver(spark, f"{root}/in", late)
+    streams.daily_counts_stream(spark, f"{root}/in", f"{root}/state")
+    got = tuples(streams.daily_counts(spark, f"{root}/state"), "like_date", "daily_likes")
+    assert [n for _, n in got] == [1, 2, 3]

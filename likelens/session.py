@@ -24,6 +24,29 @@ DEFAULT_CONF = {
 }
 
 
+#: Target bytes of input or shuffle data per task: large enough to amortise task start-up, small
+#: enough that a task's sort and aggregation buffers fit in executor memory without heavy spilling.
+TASK_BYTES = 256 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, cores: int, task_bytes: int = TASK_BYTES) -> dict[str, str]:
+    """Partitioning settings for a job reading about ``input_bytes`` on ``cores`` task slots.
+
+    Scans are cut into ``task_bytes`` splits.  Shuffles start with one partition per
+    ``task_bytes`` of input (at least two waves of tasks) and adaptive execution coalesces them
+    towards half that size once the real shuffle sizes are known, since pre-aggregation usually
+    shrinks the data well below the input.
+    """
+    partitions = max(2 * cores, -(-input_bytes // task_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(task_bytes),
+    }
+
+
 def build_session(app_name: str = "likelens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the adaptive-execution defaults above."""

@@ -40,3 +40,13 @@ def test_recency_filter_and_pruning_reach_the_scan(tables):
     likes_scan = [line for line in plan(social.daily_likes(tables["post_likes"])).splitlines()
                   if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<id:string,post_id:string,liked_at:timestamp>" in likes_scan
+
+
+def test_sized_conf_scales_with_input():
+    from likelens.session import sized_conf
+
+    small = sized_conf(10 * 1024 * 1024, 8)
+    huge = sized_conf(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)

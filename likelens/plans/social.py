@@ -96,11 +96,18 @@ def viral_posts(posts: DataFrame, likes: DataFrame, window_rows: int = 3,
     spike on a post absent from ``posts`` is dropped by the inner join.
     """
     hot = spikes(likes, window_rows, threshold)
-    post_rows = unique_posts(posts, "user_id", "content", "created_at")
+    post_rows = unique_posts(_only_posts_in(posts, hot), "user_id", "content", "created_at")
     joined = hot.join(post_rows, hot["post_id"] == post_rows["id"], "inner")
     return joined.select(*VIRAL_COLUMNS)
 
 
+def _only_posts_in(posts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The posts whose id occurs as ``post_id`` in ``rows``, selected before the posts are
+    de-duplicated, so only those posts (with their text) are shuffled."""
+    ids = rows.select(F.col("post_id").alias("_wanted")).distinct()
+    return posts.join(ids, posts["id"] == ids["_wanted"], "left_semi")
+
+
 VIRAL_POSTS_SQL = """
 WITH scored AS (""" + LIKE_MOVING_AVERAGE_SQL + """)
 SELECT s.post_id, s.like_date, s.daily_likes, s.moving_avg, s.spike_ratio,
@@ -259,7 +266,7 @@ def trending_posts(posts: DataFrame, likes: DataFrame, as_of: dt.datetime | str,
     start = end - dt.timedelta(days=days)
     window = likes.where((F.col("liked_at") >= F.lit(start)) & (F.col("liked_at") < F.lit(end)))
     recent = like_totals(window, "recent_likes")
-    post_rows = unique_posts(posts, "user_id", "created_at")
+    post_rows = unique_posts(_only_posts_in(posts, recent), "user_id", "created_at")
     joined = recent.join(post_rows, recent["post_id"] == post_rows["id"], "inner")
     scored = joined.select("post_id", "user_id", "created_at", "recent_likes")
     return top_k(scored, [F.desc("recent_likes"), F.asc("post_id")], k, rank="rank")

@@ -50,3 +50,17 @@ def test_sized_conf_scales_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_positions_do_not_depend_on_partitioning(tables, parts):
+    from pyspark.sql import functions as F
+
+    from likelens.operators.engagement import daily_like_counts
+    from likelens.operators.ranking import with_position
+
+    daily = daily_like_counts(tables["post_likes"])
+    rows = with_position(daily, [F.col("post_id"), F.col("like_date")], num_partitions=parts).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r.post_id, r.like_date) for r in rows]
+    assert keys == sorted(keys)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from likelens.plans import (approx, checks, cleaning, graph, incremental, models, people, sales,
-                            social, text, validation)
+                            social, text, users, validation)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -72,4 +72,5 @@ JOBS: dict[str, Job] = {
     "like_forecast": models.like_forecast_job,
     "viral_post_classifier": models.viral_post_classifier_job,
     "post_topic_clusters": models.post_topic_clusters_job,
+    "merge_user_updates": users.merge_user_updates_job,
 }

@@ -39,30 +39,34 @@ def reachable(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> Da
     raise RuntimeError(f"reachability did not converge in {max_rounds} rounds")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected graph ``edges[src, dst]``.
 
     Returns ``[node, component]`` where ``component`` is the smallest node id of the component
-    (binary order).  Every round each node takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes.
+    (binary order).  Every round links each node's larger neighbours, then its smaller ones, to the
+    smallest of them all.  Paths fold in half that way, so a long chain takes few rounds, and the
+    number of links never grows.
     """
     checkpoint_root(edges.sparkSession)
-    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adjacency = _by_source(both.distinct())
-    labels = (adjacency.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint(eager=True))
-    for _ in range(max_rounds):
-        offered = (adjacency.join(labels, adjacency["src"] == labels["node"])
-                   .select(F.col("dst").alias("node"), "label"))
-        best = (offered.unionByName(labels).groupBy("node")
-                .agg(F.min("label").alias("label"))).checkpoint(eager=True)
-        changed = (best.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = best
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+             .distinct().checkpoint(eager=True))
+    before = None
+    while True:
+        digest = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if digest == before:
+            break
+        before = digest
+        both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        smallest = both.groupBy("high").agg(F.least("high", F.min("low")).alias("root"))
+        links = (both.join(smallest, "high").where("low > high")
+                 .select(F.col("low").alias("high"), F.col("root").alias("low")).distinct())
+        smallest = links.groupBy("high").agg(F.min("low").alias("root"))
+        links = (links.join(smallest, "high")
+                 .select(F.explode(F.array("high", "low")).alias("high"), F.col("root").alias("low"))
+                 .where("high != low").distinct().checkpoint(eager=True))
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
 
 def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,

@@ -21,7 +21,7 @@ from likelens.llm.corpus import LABELS, documents, held_out, read_corpus
 from likelens.llm.language import labelled_sample
 
 #: Training reads at most about so many documents per label, none longer than so many characters.
-SAMPLE_TEXTS, SAMPLE_CHARS = 2_500, 20_000
+SAMPLE_TEXTS, SAMPLE_CHARS = 2_000, 20_000
 THRESHOLD = 0.3
 
 _BYTES = np.arange(256)
@@ -75,6 +75,17 @@ def describe_lines(texts: pa.Array) -> Lines:
     return Lines(doc, length, features, len(texts))
 
 
+def describe_texts(texts: list[str | None]) -> Lines:
+    """Describe many texts piece by piece, for the work space exceeds the texts many times."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    parts, before = [], 0
+    for piece in pieces(iter([batch])):
+        lines = describe_lines(piece["text"])
+        parts.append((lines.doc + before, lines.length, lines.features))
+        before += len(piece)
+    return Lines(*map(np.concatenate, zip(*parts)), before)
+
+
 @dataclass
 class LineField:
     """Weights for a line being good, for the steps between labels, and for the final score."""
@@ -165,7 +176,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> LineField | None:
     rows.sort(key=lambda row: (row.doc_id, row.text or ""))
     label = np.array([row.quality for row in rows], float)
     stands_for = np.where(label == 1, max(1, counts[1] / SAMPLE_TEXTS), max(1, counts[0] / SAMPLE_TEXTS))
-    return train_field(describe_lines(pa.array([row.text for row in rows], pa.string())), label, stands_for)
+    return train_field(describe_texts([row.text for row in rows]), label, stands_for)
 
 
 def score_batches(batches: Iterator[pa.RecordBatch], field: LineField) -> Iterator[pa.RecordBatch]:

@@ -7,9 +7,9 @@ coordinate with a probability equal to their weighted Jaccard similarity.  Only
 matter, about ``k log k`` for ``k`` coordinates however long the document, so long texts cost hardly
 more than short ones.
 
-Documents that agree on a whole band of coordinates are compared exactly.  A bucket's members are
-compared with a few of them first and only those still unlinked with the rest, so a group of
-thousands of copies costs one comparison each rather than one per pair.
+Documents that agree on a whole band of coordinates form a bucket and are compared exactly: first
+each with one of them, so a group of thousands of copies costs one comparison each rather than one
+per pair, then those of a bucket that are still unlinked, as far as they share rare shingles.
 """
 
 from __future__ import annotations
@@ -115,6 +115,28 @@ def compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(common >= similarity * union).select("a", "b"))
 
 
+def rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` from different classes that may be alike, found by their rarest shingles.
+
+    Sets that are alike enough have one in common among the rarest few of each, so documents that
+    share no more than a widespread passage don't meet.  Where a large class has a shingle, a member
+    drawn anew for each shingle stands for it.  ``sets`` has ``doc_id, class, shingles``.
+    """
+    size = F.size("shingles")
+    rows = sets.select("doc_id", "class", (size - F.ceil(size * similarity) + 1).alias("few"),
+                       F.explode("shingles").alias("shingle"))
+    rows = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    rarest = Window.partitionBy("doc_id").orderBy("n", "shingle")
+    rare = (rows.withColumn("place", F.row_number().over(rarest)).where("place <= few and n > 1")
+            .groupBy("shingle", "class")
+            .agg(F.min(F.struct(F.xxhash64("doc_id", "shingle"), "doc_id")).alias("drawn"))
+            .select("shingle", "class", F.col("drawn.doc_id").alias("doc_id")))
+    rare = materialize(rare, "near-rare")
+    other = rare.toDF("shingle", "other_class", "b")
+    return (rare.withColumnRenamed("doc_id", "a").join(other, "shingle").where("class < other_class")
+            .select("a", "b").distinct())
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
                     counted: bool = False) -> DataFrame:
     """Classes of near-duplicate documents: ``doc_id, class_id, class_size, kept``, a row for each.
@@ -135,7 +157,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     nodes = (signed.join(same.withColumnRenamed("node", "doc_id"), ["doc_id", "content"])
              .select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")).distinct())
     shared = nodes.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("lead"))
-    members = materialize(nodes.join(shared.where("n > 1"), "band"), "near-buckets")
+    members = materialize(nodes.join(shared.where("n > 1").drop("n"), "band"), "near-buckets")
     involved = small(materialize(
         members.select(F.col("node").alias("doc_id")).distinct(), "near-involved"))
     sets = materialize(
@@ -147,28 +169,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     links = materialize(compare(pairs, sets, similarity), "near-links")
     classes = connected_components(links.toDF("src", "dst"))
 
-    first, leads = 1, 2
-    while True:
-        named = members.join(classes, "node", "left").withColumn(
-            "class", F.coalesce("component", "node")).select("band", "node", "n", "class")
-        split = named.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-        order = Window.partitionBy("band").orderBy("node")
-        open_ = materialize(
-            named.where(F.col("n") > first + 1)
-            .join(split.where("low != high").select("band"), "band")
-            .withColumn("place", F.row_number().over(order) - 1), "near-open")
-        if open_.isEmpty():
-            break
-        lead = open_.where(F.col("place").between(first, first + leads - 1)).select(
-            "band", F.col("node").alias("a"), F.col("place").alias("at"),
-            F.col("class").alias("a_class"))
-        pairs = lead.join(open_, "band").where("place > at and class != a_class").select(
-            "a", F.col("node").alias("b")).distinct()
-        found = materialize(compare(pairs, sets, similarity), "near-links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            classes = connected_components(links.toDF("src", "dst"))
-        first, leads = first + leads, leads * 2
+    named = members.join(classes, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("class"))
+    split = named.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    apart = named.join(split.where("low != high"), "band").select(
+        F.col("node").alias("doc_id"), "class").distinct()
+    pairs = materialize(rare_pairs(sets.join(apart, "doc_id"), similarity), "near-pairs")
+    links = links.unionByName(compare(pairs, sets, similarity))
+    classes = connected_components(links.toDF("src", "dst"))
 
     named = signed.select("doc_id", "content").join(same, "content").join(classes, "node", "left")
     named = named.select("doc_id", F.coalesce("component", "node").alias("class_id"))

@@ -65,7 +65,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
     shingles is small; else it is joined by shingle.
     """
     items = materialize(
-        benchmark.select("item_id", words(F.col("text")).alias("item_words"))
+        benchmark.select("item_id", F.monotonically_increasing_id().alias("item"),
+                         words(F.col("text")).alias("item_words"))
         .where(F.size("item_words") > 0)
         .withColumns({"item_shingles": shingle_hashes(F.col("item_words")),
                       "item_print": simhash(F.col("item_words"))}), "benchmark-items")
@@ -88,17 +89,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
         "benchmark-windows")
 
     near = F.array(*[F.lit(m) for m in range(1 << BLOCK_BITS) if m.bit_count() <= BLOCK_RADIUS])
-    filed = small(materialize(
-        items.select("item_id", "item_shingles", "item_print", blocks("item_print"))
-        .withColumn("flip", F.explode(near))
-        .withColumn("block", F.col("block").bitwiseXOR(F.col("flip"))).drop("flip"),
-        "benchmark-index"))
+    filed = materialize(
+        items.select("item", blocks("item_print")).withColumn("flip", F.explode(near))
+        .select("item", "pos", F.col("block").bitwiseXOR(F.col("flip")).alias("block")),
+        "benchmark-index")
     place = ["doc_id", "first_word", "n_words"]
+    looked_up = (windows.select(*place, blocks("print")).join(filed, ["pos", "block"])
+                 .select(*place, "item").distinct())
     found = (
-        windows.select(*place, "window", "print", blocks("print"))
-        .join(filed, ["pos", "block"])
+        looked_up.join(windows, place).join(small(items, most=10_000), "item")
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .dropDuplicates([*place, "item_id", "item_print"])
         .withColumn("similarity", weighted_similarity(
             shingle_hashes(F.col("window")), F.col("item_shingles")))
         .where(F.col("similarity") >= similarity)

@@ -8,7 +8,8 @@ full texts are read from their places and compared, so equal digests alone never
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,28 @@ from likelens.llm.corpus import DOCUMENTS, materialize, small
 from likelens.session import job_folder
 from likelens.sources.tables import table_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keeps state on disk, without setting space aside for each of its many small stores.
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Use the settings above for a while."""
+    before = {key: spark.conf.get(key, None) for key in ON_DISK}
+    try:
+        for key, value in ON_DISK.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def text_digest(text: Column) -> Column:
@@ -38,14 +59,9 @@ def update_state(spark: SparkSession, files: str, state: str,
     arriving = with_place(spark.readStream.schema(DOCUMENTS).parquet(files))
     groups = arriving.groupBy(digest(F.col("text")).alias("digest")).agg(
         F.max(F.struct("doc_id", "place")).alias("keep"), F.count("*").alias("n"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
-    try:
-        # The result is the state itself, so no sink has to keep a second copy.
-        (groups.writeStream.outputMode("update").format("noop")
-         .option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination())
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    # The result is the state itself, so no sink has to keep a second copy.
+    (groups.writeStream.outputMode("update").format("noop")
+     .option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination())
 
 
 def read_state(spark: SparkSession, state: str) -> DataFrame:
@@ -73,8 +89,9 @@ def exact_duplicates(spark: SparkSession, files: str, state: str,
     text counts as empty and a null id as smallest.  ``files`` is a path or glob that covers all
     files the state has seen.  Texts that only share a digest form groups of their own.
     """
-    update_state(spark, files, state, digest)
-    groups = materialize(read_state(spark, state), "text-groups")
+    with state_on_disk(spark):
+        update_state(spark, files, state, digest)
+        groups = materialize(read_state(spark, state), "text-groups")
     texts = with_place(spark.read.schema(DOCUMENTS).parquet(files)).withColumn("digest", digest(F.col("text")))
     apart = materialize(differing_copies(texts, groups), "differing-copies")
     found = texts.join(groups, "digest").select(

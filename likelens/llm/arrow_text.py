@@ -77,8 +77,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarra
     keep = (place == 0) | (place + width <= per_row[row])
     hashes = np.zeros(len(row), np.uint64)
     for k in range(width):
-        following = np.zeros(len(row), np.uint64)
-        following[:len(row) - k] = words[k:]
+        following = np.concatenate([words[k:], words[:k]])
         hashes = mix(hashes + STEP + np.where(place + k < per_row[row], following, np.uint64(0)))
     row, hashes = row[keep], hashes[keep]
     order = np.lexsort((hashes, row))

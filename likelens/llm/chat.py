@@ -78,8 +78,8 @@ def json_fingerprint(record: Column) -> Column:
     paths = [F.coalesce(F.json_object_keys(record), none)]
     for name in LISTS:
         first = F.json_object_keys(F.get_json_object(record, f"$.{name}[0]"))
-        paths.append(F.coalesce(F.transform(first, lambda key, at=name: F.concat(
-            F.lit(f"{at}[]."), key)), none))
+        paths.append(F.coalesce(F.transform(first, lambda key: F.concat(
+            F.lit(f"{name}[]."), key)), none))
     known = F.array_intersect(F.concat(*paths), F.array(*map(F.lit, KNOWN_PATHS)))
     return F.sha2(F.array_join(F.array_sort(known), "\n"), 256)
 
@@ -131,7 +131,7 @@ def json_turns(records: DataFrame, key: str, column: str) -> DataFrame:
         if layout.turns:
             each = f"array<struct<`{layout.role}` string, `{layout.text}` string>>"
             listed = F.from_json(F.get_json_object(record, f"$.{layout.turns}"), each)
-            found = F.transform(listed, lambda t, at=layout: turn(t[at.role], t[at.text]))
+            found = F.transform(listed, lambda t: turn(t[layout.role], t[layout.text]))
         else:
             found = field_turns(layout, lambda name: F.get_json_object(record, f"$.{name}"))
         turns = F.when(F.col("mark") == mark, found.cast(TURNS)).otherwise(turns)

@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 64 - bits).alias("position")),
         "mix-sizes")
     targets = materialize(source_targets(sizes, weights, share, most_repeats), "mix-targets")
-    whole = F.coalesce(F.least(F.floor(F.col("target") / F.col("source_size")),
+    whole = F.coalesce(F.least(F.floor(F.try_divide("target", "source_size")),
                                F.lit(most_repeats)), F.lit(0))
     plans = targets.withColumn("whole", whole)
     thresholds = hash_thresholds(sizes, plans.select(

@@ -104,7 +104,8 @@ class PrefixCounter:
 
     def prefix_counts(self, words: list[str]) -> np.ndarray:
         """The number of tokens of the first ``i`` characters of a text given by its words."""
-        counts = np.cumsum(np.frombuffer(b"".join(map(self.steps.__getitem__, words)), np.int32))
+        steps = np.frombuffer(b"".join(map(self.steps.__getitem__, words)), np.int32)
+        counts = np.cumsum(steps, dtype=np.int32)
         counts[0] = 0  # the space before the text is no token by itself
         return counts
 

@@ -301,7 +301,8 @@ def posts_with_likes(posts: DataFrame, likes: DataFrame) -> DataFrame:
     post_rows = unique_posts(posts, "user_id", "content", "created_at").withColumnRenamed("id", "post_id")
     like_rows = distinct_by_id(likes, "post_id", "user_id", "liked_at").select(
         F.col("id").alias("like_id"), "post_id", F.col("user_id").alias("liker_id"), "liked_at")
-    matched = split_hot_join(like_rows, post_rows.withColumnRenamed("post_id", "_pid"), "post_id", "_pid")
+    matched = split_hot_join(like_rows, post_rows.withColumnRenamed("post_id", "_pid"), "post_id", "_pid",
+                             counted=likes)
     liked_ids = like_rows.select("post_id").distinct()
     unliked = post_rows.join(liked_ids, "post_id", "left_anti").select(
         "post_id", "user_id", "content", "created_at",
@@ -404,7 +405,7 @@ def likes_before_creation(posts: DataFrame, likes: DataFrame) -> DataFrame:
     like_rows = distinct_by_id(likes.where(F.col("liked_at").isNotNull()),
                                "post_id", "user_id", "liked_at")
     post_rows = unique_posts(posts.where(F.col("created_at").isNotNull()), "created_at")
-    joined = split_hot_join(like_rows, post_rows.withColumnRenamed("id", "pid"), "post_id", "pid",
+    joined = split_hot_join(like_rows, post_rows.withColumnRenamed("id", "pid"), "post_id", "pid", counted=likes,
                             extra=F.col("liked_at") < F.col("created_at"))
     return joined.select(F.col("id").alias("like_id"), "post_id", "user_id", "liked_at",
                          "created_at", seconds_between("created_at", "liked_at").alias("lead_seconds"))
@@ -484,7 +485,8 @@ def post_age_curve(posts: DataFrame, likes: DataFrame) -> DataFrame:
     """
     like_rows = distinct_by_id(likes.where(F.col("liked_at").isNotNull()), "post_id", "liked_at")
     post_rows = unique_posts(posts.where(F.col("created_at").isNotNull()), "created_at")
-    joined = split_hot_join(like_rows, post_rows.withColumnRenamed("id", "pid"), "post_id", "pid")
+    joined = split_hot_join(like_rows, post_rows.withColumnRenamed("id", "pid"), "post_id", "pid",
+                            counted=likes)
     age = F.floor((F.unix_micros("liked_at") - F.unix_micros("created_at")) / F.lit(MICROS_PER_DAY))
     counts = joined.groupBy(age.cast("int").alias("age_days")).agg(F.count(F.lit(1)).alias("n_likes"))
     running = Window.orderBy("age_days").rowsBetween(Window.unboundedPreceding, 0)

@@ -9,6 +9,8 @@ smaller) node state.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def _by_source(edges: DataFrame) -> DataFrame:
     return edges.repartition("src").checkpoint(eager=True)
 
 
-def reachable(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> DataFrame:
+def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """All nodes reachable from ``seeds[node]`` along directed ``edges[src, dst]``, seeds included.
 
     Semi-naive: each round expands only the nodes first reached in the previous round.
@@ -28,7 +30,7 @@ def reachable(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> Da
     edges = _by_source(edges.select("src", "dst").distinct())
     reached = seeds.select("node").where(F.col("node").isNotNull()).distinct().checkpoint(eager=True)
     frontier = reached
-    for _ in range(max_rounds):
+    while True:
         step = (frontier.join(edges, frontier["node"] == edges["src"])
                 .select(F.col("dst").alias("node")).distinct()
                 .join(reached, "node", "left_anti")).checkpoint(eager=True)
@@ -36,7 +38,6 @@ def reachable(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> Da
             return reached
         reached = reached.unionByName(step).checkpoint(eager=True)
         frontier = step
-    raise RuntimeError(f"reachability did not converge in {max_rounds} rounds")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-                      tolerance: float = 1e-12, max_rounds: int = 500,
+                      tolerance: float = 1e-12,
                       check_every: int = 5) -> DataFrame:
     """PageRank over ``edges[src, dst, weight]`` for ``nodes[node]``: ``[node, score]``.
 
@@ -89,7 +90,7 @@ def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     transitions = _by_source(edges.join(out_weight, "src")
                              .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")))
     ranks = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         flow = (transitions.join(ranks, transitions["src"] == ranks["node"])
                 .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
         partial = (nodes.join(flow, nodes["node"] == flow["dst"], "left")
@@ -105,4 +106,3 @@ def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                 return ranks
         else:
             ranks = updated
-    return ranks

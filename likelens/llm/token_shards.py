@@ -27,7 +27,8 @@ END_ID = 1
 #: A shard is closed once it holds so many tokens.
 SHARD_TOKENS = 1 << 21
 SHARD = "part int, shard int, doc_ids array<bigint>, doc_tokens array<bigint>, content binary"
-LETTERS_AND_MARK = re.compile(r"([A-Za-z]+)([.,]?)")
+#: Western European letters, which any tokenizer keeps together, and at most one mark.
+LETTERS_AND_MARK = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
 class Encoder:
@@ -38,6 +39,9 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.parts = WordCache(self.encode_part)
         self.words = WordCache(self.encode_word)
 
@@ -52,9 +56,26 @@ class Encoder:
         letters, mark = plain.groups()
         return self.parts[letters.lower()] + (self.parts[mark] if mark else b"")
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+    def learn(self, words: set[str]) -> None:
+        """Encode the letters of all new words in one go, which takes half the time."""
+        plain = [(word, *found.groups()) for word in words
+                 if word not in self.words and word not in self.words.old
+                 and (found := LETTERS_AND_MARK.fullmatch(word))]
+        parts = list({letters.lower() for _, letters, _ in plain})
+        joined = self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, np.uint32)
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+        if len(ends) == len(parts):  # else the tokenizer marks words otherwise: one by one, then
+            content, marks = ids.tobytes(), {mark: self.parts[mark] if mark else b"" for mark in ("", ".", ",")}
+            known = {part: content[start:end] for part, start, end in zip(parts, [0, *ends], ends)}
+            self.words.put_all({word: known[letters.lower()] + marks[mark] for word, letters, mark in plain})
+
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        self.learn({word for words in split for word in words})
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 def pack_shards(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
@@ -75,9 +96,9 @@ def pack_shards(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[
             pa.array([content], pa.binary())], ["part", "shard", "doc_ids", "doc_tokens", "content"])
 
     for batch in pieces(batches):
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
             doc_ids.append(doc_id)
-            encoded.append(encoder.encode(text or "") + end)
+            encoded.append(ids + end)
             size += len(encoded[-1]) // 4
             if size >= SHARD_TOKENS:
                 yield packed()

@@ -22,6 +22,13 @@ class WordCache(dict):
             self.clear()
         self[word] = value
 
+    def put_all(self, found: dict[str, bytes]) -> None:
+        """Add many words at once."""
+        if len(self) + len(found) > self.most:
+            self.old = dict(self)
+            self.clear()
+        self.update(found)
+
     def __missing__(self, word: str) -> bytes:
         found = self.old.get(word)
         if found is None:

@@ -85,12 +85,3 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """
     run = run_id or uuid.uuid4().hex
     return f"{checkpoint_root(spark)}/likelens/{job}/{run}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

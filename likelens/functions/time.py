@@ -32,11 +32,6 @@ def utc_hour_of_day(ts: str | Column) -> Column:
     return F.pmod(F.floor(micros / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
-def utc_day_start(day: str | Column) -> Column:
-    """Midnight UTC at the start of a ``date``, as an instant."""
-    return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(MICROS_PER_DAY))
-
-
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """``later - earlier`` in seconds with microsecond precision (negative if reversed)."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from likelens.plans import (approx, checks, cleaning, graph, incremental, models, people, sales,
-                            social, text, users, validation)
+from likelens.plans import (approx, checks, cleaning, graph, incremental, likers, models, people,
+                            sales, social, text, users, validation)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,6 +47,9 @@ JOBS: dict[str, Job] = {
     "product_ranking": sales.product_ranking_job,
     "category_revenue_share": sales.category_revenue_share_job,
     "product_revenue_rank": sales.product_revenue_rank_job,
+    "sales_by_product_margin": sales.sales_by_product_margin_job,
+    "liker_cohorts": likers.liker_cohorts_job,
+    "viral_trendsetters": likers.viral_trendsetters_job,
     "sales_report_lines": sales.sales_report_lines_job,
     "word_count": text.word_count_job,
     "top_words": text.top_words_job,

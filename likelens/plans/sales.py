@@ -9,7 +9,7 @@ rows, so the per-product results below are small whatever the input size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from likelens.functions.format import format_fixed, format_label
@@ -146,6 +146,36 @@ FROM {DISTINCT_SALES} s WHERE category IS NOT NULL GROUP BY category
 """
 
 
+def sales_by_product_margin(purchases: DataFrame) -> DataFrame:
+    """Revenue per category and product before and after returns (sales of negative quantity), with
+    the share of the category's revenue that returns take back.
+
+    The share is worked out over products, of which a category has few however much it sells.
+    """
+    returned = F.col("quantity") < 0
+    products = sales_with_revenue(purchases).groupBy("category", "product").agg(
+        F.coalesce(F.sum(F.when(~returned, F.col("revenue"))), F.lit(0)).alias("gross_revenue"),
+        F.coalesce(F.sum(F.when(returned, -F.col("revenue"))), F.lit(0)).alias("returned_revenue"))
+    category = Window.partitionBy("category")
+    return products.select(
+        "category", "product", "gross_revenue", "returned_revenue",
+        (F.col("gross_revenue") - F.col("returned_revenue")).alias("net_revenue"),
+        F.try_divide(F.sum("returned_revenue").over(category), F.sum("gross_revenue").over(category))
+        .alias("category_returned_share"))
+
+
+SALES_BY_PRODUCT_MARGIN_SQL = f"""
+SELECT category, product, gross_revenue, returned_revenue,
+       gross_revenue - returned_revenue AS net_revenue,
+       sum(returned_revenue) OVER c / nullif(sum(gross_revenue) OVER c, 0) AS category_returned_share
+FROM (SELECT category, product,
+             CAST(coalesce(sum(price * quantity) FILTER (quantity >= 0), 0) AS BIGINT) AS gross_revenue,
+             CAST(coalesce(-sum(price * quantity) FILTER (quantity < 0), 0) AS BIGINT) AS returned_revenue
+      FROM {DISTINCT_SALES} s GROUP BY category, product) p
+WINDOW c AS (PARTITION BY category)
+"""
+
+
 def product_revenue_rank(purchases: DataFrame) -> DataFrame:
     """Every product ranked within its (non-NULL) category by revenue, ties by product name."""
     revenue = (sales_with_revenue(purchases).where(F.col("category").isNotNull())
@@ -232,6 +262,10 @@ def category_revenue_share_job(spark, data_dir):
     return category_revenue_share(_purchases(spark, data_dir))
 
 
+def sales_by_product_margin_job(spark, data_dir):
+    return sales_by_product_margin(_purchases(spark, data_dir))
+
+
 def product_revenue_rank_job(spark, data_dir):
     return product_revenue_rank(_purchases(spark, data_dir))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from likelens.functions.ids import is_canonical_uuid
 from likelens.functions.text import strip_text
 from likelens.session import checkpoint_root
-from likelens.sources.catalog import open_table, save_table
+from likelens.sources.catalog import append_absent, open_table, save_table
 from likelens.sources.tables import USERS, read_table
 
 FIELDS = ["name", "email", "profile_picture", "status"]
@@ -31,11 +31,15 @@ def merge_user_updates(raw: DataFrame, table: str = "users_master") -> DataFrame
     non-NULL values.  Returns the merged table with ``change`` (``inserted``, ``updated`` or
     ``unchanged``) per id; applying the same rows again changes nothing.
 
-    The merged result is checkpointed before the table is replaced, so the write never reads the
-    table it overwrites.
+    Rows without a canonical id can't be merged; they are kept, as they came, in
+    ``<table>_refused``.  The merged result is checkpointed before the table is replaced, so the
+    write never reads the table it overwrites.
     """
     spark = raw.sparkSession
     checkpoint_root(spark)
+    refused = raw.where(~F.coalesce(is_canonical_uuid("id"), F.lit(False))).select(
+        "id", *FIELDS, F.when(F.col("id").isNull(), "missing id").otherwise("malformed id").alias("reason"))
+    append_absent(refused.distinct(), f"{table}_refused", ["id", *FIELDS])
     updates = normalise_users(raw)
     current = open_table(spark, table)
     if current is None:

@@ -25,6 +25,8 @@ def test_upsert_inserts_updates_and_is_idempotent(spark):
     again = {r.id: r.change for r in merge_user_updates(raw, table).collect()}
     assert set(again.values()) == {"unchanged"}
     assert spark.table(table).count() == 3
+    refused = spark.table(f"{table}_refused").select("id", "name", "reason").collect()
+    assert [tuple(r) for r in refused] == [("not-a-uuid", "Dee", "malformed id")]
 
 
 def test_load_appends_once_across_reruns(spark):

@@ -9,7 +9,8 @@ more than short ones.
 
 Documents that agree on a whole band of coordinates form a bucket and are compared exactly: first
 each with one of them, so a group of thousands of copies costs one comparison each rather than one
-per pair, then those of a bucket that are still unlinked, as far as they share rare shingles.
+per pair, then those of a bucket that are still unlinked, as far as their rare shingles allow them to
+be alike.
 """
 
 from __future__ import annotations
@@ -115,26 +116,48 @@ def compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(common >= similarity * union).select("a", "b"))
 
 
-def rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` from different classes that may be alike, found by their rarest shingles.
+def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest few shingles of each set: ``doc_id, shingle, room, need``.
 
     Sets that are alike enough have one in common among the rarest few of each, so documents that
-    share no more than a widespread passage don't meet.  Where a large class has a shingle, a member
-    drawn anew for each shingle stands for it.  ``sets`` has ``doc_id, class, shingles``.
+    share no more than a widespread passage don't meet.  Two such sets have at least the sum of
+    their ``need`` in common.  ``room`` is how much of a set comes from the shingle on, less its own
+    ``need``: at the rarest shingle that both have, the room of each covers the need of the other.
     """
-    size = F.size("shingles")
-    rows = sets.select("doc_id", "class", (size - F.ceil(size * similarity) + 1).alias("few"),
-                       F.explode("shingles").alias("shingle"))
+    size, slack = F.size("shingles"), 1e-6  # for rounding
+    rows = sets.select("doc_id", size.alias("size"), F.explode("shingles").alias("shingle"))
     rows = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
     rarest = Window.partitionBy("doc_id").orderBy("n", "shingle")
-    rare = (rows.withColumn("place", F.row_number().over(rarest)).where("place <= few and n > 1")
-            .groupBy("shingle", "class")
-            .agg(F.min(F.struct(F.xxhash64("doc_id", "shingle"), "doc_id")).alias("drawn"))
-            .select("shingle", "class", F.col("drawn.doc_id").alias("doc_id")))
-    rare = materialize(rare, "near-rare")
-    other = rare.toDF("shingle", "other_class", "b")
-    return (rare.withColumnRenamed("doc_id", "a").join(other, "shingle").where("class < other_class")
-            .select("a", "b").distinct())
+    few = F.col("size") - F.ceil(F.col("size") * similarity - slack) + 1
+    need = F.col("size") * (similarity / (1 + similarity))
+    return (rows.withColumn("place", F.row_number().over(rarest))
+            .where((F.col("place") <= few) & (F.col("n") > 1))
+            .select("doc_id", "shingle", (F.col("size") - F.col("place") + 1 - need + slack).alias("room"),
+                    need.alias("need")))
+
+
+def one_per_class(rare: DataFrame) -> DataFrame:
+    """A member of each class for each of its rare shingles, drawn anew for each shingle."""
+    draw = F.min(F.struct(F.xxhash64("doc_id", "shingle"), "doc_id", "room", "need")).alias("drawn")
+    return rare.groupBy("shingle", "class").agg(draw).select(
+        "shingle", "class", "drawn.doc_id", "drawn.room", "drawn.need")
+
+
+def pairs_between_classes(rare: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` from different classes that may be alike by their rare shingles.
+
+    ``rare`` has ``shingle, class, doc_id, room, need``.  Classes are matched before their members,
+    so the members of a large class don't meet each other.
+    """
+    one = rare.toDF("shingle", "class", "a", "a_room", "a_need")
+    other = rare.toDF("shingle", "other_class", "b", "b_room", "b_need")
+    fit = "a_room >= b_need and b_room >= a_need"
+    classes = rare.groupBy("shingle", "class").agg(F.max("room").alias("room"), F.min("need").alias("need"))
+    meeting = (classes.toDF("shingle", "class", "a_room", "a_need")
+               .join(classes.toDF("shingle", "other_class", "b_room", "b_need"), "shingle")
+               .where("class < other_class").where(fit).drop("a_room", "a_need"))
+    return (meeting.join(one, ["shingle", "class"]).where(fit).drop("b_room", "b_need")
+            .join(other, ["shingle", "other_class"]).where(fit).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
@@ -173,10 +196,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
         "band", "node", F.coalesce("component", "node").alias("class"))
     split = named.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     apart = named.join(split.where("low != high"), "band").select(
-        F.col("node").alias("doc_id"), "class").distinct()
-    pairs = materialize(rare_pairs(sets.join(apart, "doc_id"), similarity), "near-pairs")
-    links = links.unionByName(compare(pairs, sets, similarity))
-    classes = connected_components(links.toDF("src", "dst"))
+        F.col("node").alias("doc_id")).distinct()
+    rare = materialize(rare_shingles(sets.join(apart, "doc_id"), similarity), "near-rare")
+    # Drawn members join most classes that belong together; what is still apart is compared in full.
+    for choose in (one_per_class, lambda members: members):
+        members = rare.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "shingle", F.coalesce("component", "doc_id").alias("class"), "doc_id", "room", "need")
+        pairs = pairs_between_classes(materialize(choose(members), "near-members"))
+        links = links.unionByName(compare(materialize(pairs, "near-pairs"), sets, similarity))
+        classes = connected_components(links.toDF("src", "dst"))
 
     named = signed.select("doc_id", "content").join(same, "content").join(classes, "node", "left")
     named = named.select("doc_id", F.coalesce("component", "node").alias("class_id"))

@@ -46,3 +46,12 @@ def test_a_shared_passage_links_nothing(make_docs):
     passage = " ".join(BASE[:60])
     docs = make_docs([(i, passage + " " + " ".join(f"own{i}x{j}" for j in range(40))) for i in range(60)])
     assert near_duplicates(docs).where("kept").count() == 60
+
+
+def test_being_like_one_member_of_a_large_class_is_enough(make_docs):
+    plain = text()
+    with_footer = [(i, f"{plain} all copies end like this{i}") for i in range(100)]
+    # Each is 0.81 like the plain version and 0.78 at most like any other.
+    longer = [(600 + i, plain + " " + " ".join(f"own{i}x{j}" for j in range(22))) for i in range(3)]
+    found = near_duplicates(make_docs(with_footer + [(500, plain)] + longer)).collect()
+    assert len(found) == 104 and {row.class_id for row in found} == {0}

@@ -10,6 +10,8 @@ missed.  An exact comparison of weighted shingles decides.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,11 @@ BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 3
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 
 
-def shingle_hashes(tokens: Column) -> Column:
-    """Hashes of all runs of five words; a shorter text is one run, an empty one has none."""
-    last = F.greatest(F.size(tokens) - SHINGLE, F.lit(0))
+def shingle_hashes(tokens: Column, width: int = SHINGLE) -> Column:
+    """Hashes of all runs of ``width`` words; a shorter text is one run, an empty one has none."""
+    last = F.greatest(F.size(tokens) - width, F.lit(0))
     runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-        *[F.get(tokens, i + k) for k in range(SHINGLE)]))
+        *[F.get(tokens, i + k) for k in range(width)]))
     return F.when(F.size(tokens) > 0, runs).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -77,8 +79,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame,
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
     # The outer form: the filter that Spark infers from the inner one would split every text again
     # for each of its words.
-    runs = texts.withColumn("shingles", shingle_hashes(F.col("words"))).select(
+    runs_of = lambda width: texts.withColumn("shingles", shingle_hashes(F.col("words"), width)).select(
         "doc_id", "words", F.posexplode_outer("shingles").alias("at", "shingle"))
+    # An item of fewer words is a single shorter run, to be looked for among runs of its length.
+    short = items.select(F.size("item_words").alias("n")).where(F.col("n") < SHINGLE).distinct().collect()
+    runs = reduce(DataFrame.unionByName, [runs_of(width) for width in (SHINGLE, *(row.n for row in short))])
     first = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
     windows = materialize(
         runs.join(seeds, "shingle")

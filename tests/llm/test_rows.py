@@ -106,3 +106,11 @@ def test_benchmark_passages_are_found_inside_documents(spark, make_docs):
     assert set(found) == {1, 2, 5} and {row.item_id for row in found.values()} == {7}
     assert found[1].first_word == 20 and found[1].similarity == 1
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_short_benchmark_items_are_found_inside_documents(spark, make_docs):
+    docs = make_docs([(1, "one two three four five six seven"), (2, "Three  four"), (3, "four three two one")])
+    items = spark.createDataFrame([(1, "three four"), (2, "SEVEN"), (3, "two three four five")],
+                                  "item_id int, text string")
+    found = {(row.doc_id, row.item_id, row.first_word) for row in benchmark_leaks(docs, items).collect()}
+    assert found == {(1, 1, 2), (1, 2, 6), (1, 3, 1), (2, 1, 0)}

@@ -56,7 +56,8 @@ def with_place(rows: DataFrame) -> DataFrame:
 def update_state(spark: SparkSession, files: str, state: str,
                  digest: Callable[[Column], Column] = text_digest) -> None:
     """Take all files that are new since the last call with this ``state`` folder into the state."""
-    arriving = with_place(spark.readStream.schema(DOCUMENTS).parquet(files))
+    # Files count as new however old they are; by default those a week older than the newest don't.
+    arriving = with_place(spark.readStream.schema(DOCUMENTS).option("maxFileAge", "100000d").parquet(files))
     groups = arriving.groupBy(digest(F.col("text")).alias("digest")).agg(
         F.max(F.struct("doc_id", "place")).alias("keep"), F.count("*").alias("n"))
     # The result is the state itself, so no sink has to keep a second copy.

@@ -1,6 +1,9 @@
 """Chats, URL rules, mixing, exact copies and benchmark passages on small built rows."""
 
 import json
+import os
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +82,20 @@ def test_mix_meets_targets_and_repeats_itself(make_docs):
     assert mix_sources(make_docs([])).count() == 0
 
 
+def test_new_files_count_however_old_they_are(spark, tmp_path):
+    folder = tmp_path / "docs"
+    write = lambda i: spark.createDataFrame([(i, "a", None, None, None)], DOCUMENTS).coalesce(1).write.mode(
+        "append").parquet(str(folder))
+    write(1)
+    before = set(Path(folder).glob("*.parquet"))
+    assert exact_duplicates(spark, str(folder), f"{tmp_path}/state").count() == 1
+    write(2)
+    for file in set(Path(folder).glob("*.parquet")) - before:
+        os.utime(file, (time.time() - 30 * 86400,) * 2)
+    found = exact_duplicates(spark, str(folder), f"{tmp_path}/state").collect()
+    assert {(row.doc_id, row.keep_id, row.group_size) for row in found} == {(1, 2, 2), (2, 2, 2)}
+
+
 def test_equal_digests_alone_drop_nothing(spark, tmp_path):
     rows = [(1, "a"), (2, "a"), (3, "bb"), (4, None), (5, ""), (6, "a"), (7, "A")]
     docs = spark.createDataFrame([(*r, None, None, None) for r in rows], DOCUMENTS)

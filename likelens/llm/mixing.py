@@ -43,13 +43,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
         sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
         .withColumn("weight", cycle[(F.row_number().over(by_name) - 1) % len(weights)])
         .withColumn("most", F.col("source_size") * float(most_repeats))
+        .withColumn("place", F.row_number().over(by_limit))
         .withColumn("level", (F.sum("source_size").over(everything) * float(share)
                               - F.coalesce(F.sum("most").over(before), F.lit(0.0)))
                     / F.sum("weight").over(onwards))
         # The first source that stays below its limit sets the level for all after it.
         .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") <= F.col("most"),
-                                          F.struct(F.col("most") / F.col("weight"), "level")))
-                    .over(everything)["level"])
+                                          F.struct("place", "level"))).over(everything)["level"])
         .select("source", "source_size",
                 F.least("most", F.coalesce(F.col("weight") * F.col("level"), F.col("most")))
                 .alias("target"))

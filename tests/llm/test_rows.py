@@ -82,6 +82,12 @@ def test_mix_meets_targets_and_repeats_itself(make_docs):
     assert mix_sources(make_docs([])).count() == 0
 
 
+def test_sources_that_reach_their_limits_together_get_their_whole_targets(make_docs):
+    docs = make_docs([(1, "w w w", None, "a"), (2, "w", None, "b"), (3, "w w", None, "c")])
+    targets = {row.source: row.target for row in mix_sources(docs, (3, 1, 2), 1.5, 2).collect()}
+    assert targets == pytest.approx({"a": 4.5, "b": 1.5, "c": 3})
+
+
 def test_new_files_count_however_old_they_are(spark, tmp_path):
     folder = tmp_path / "docs"
     write = lambda i: spark.createDataFrame([(i, "a", None, None, None)], DOCUMENTS).coalesce(1).write.mode(

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from likelens.functions.time import utc_day
+from likelens.functions.time import MICROS_PER_DAY, utc_day
 from likelens.operators.engagement import spikes
 from likelens.operators.skew import split_hot_join
 from likelens.plans.social import DAILY_LIKES_SQL
@@ -84,9 +84,61 @@ FROM liked LEFT JOIN spiked USING (post_id) GROUP BY user_id HAVING early_posts
 """
 
 
+def post_like_retention(posts: DataFrame, likes: DataFrame, days: int = 7) -> DataFrame:
+    """For each post, the share of its likers who like another post by its author within ``days``
+    days after their first like of it.
+
+    A liker's likes of one author are put in order once, a row for each instant, and each row is told
+    when the next likes come.  After a first like the next instant counts unless only the same post
+    was liked then; in that case the first instant after that run of likes does.  So no like is paired
+    with others, however many a user gives.
+    """
+    known = likes.where(F.col("user_id").isNotNull() & F.col("liked_at").isNotNull()).select(
+        "post_id", F.col("user_id").alias("liker"), F.unix_micros("liked_at").alias("at"))
+    authors = posts.select("id", "user_id").distinct()
+    liked = split_hot_join(known, authors, "post_id", "id", counted=likes)
+    order = Window.partitionBy("liker", "user_id").orderBy(F.desc("at"))
+    only = F.when(F.min("post_id") == F.max("post_id"), F.min("post_id")).alias("only")
+    instants = liked.groupBy("liker", "user_id", "at").agg(only)
+    begins = ~F.coalesce(F.lead("only").over(order) == F.col("only"), F.lit(False))
+    later = order.rowsBetween(Window.unboundedPreceding, -1)
+    instants = (instants.withColumn("run_start", F.when(begins, F.col("at")))
+                .withColumn("run_after", F.last("run_start", ignorenulls=True).over(later))
+                .select("liker", "user_id", "at", F.lag("at").over(order).alias("next_at"),
+                        F.lag("only").over(order).alias("next_only"),
+                        F.lag("run_after").over(order).alias("next_run")))
+    starts = liked.groupBy("liker", "user_id", "post_id").agg(F.min("at").alias("at"))
+    back = F.when(F.col("next_only") == F.col("post_id"), F.col("next_run")).otherwise(F.col("next_at"))
+    returns = F.count(F.when(back - F.col("at") <= days * MICROS_PER_DAY, 1))
+    return (starts.join(instants, ["liker", "user_id", "at"]).groupBy("post_id", "user_id")
+            .agg(F.count(F.lit(1)).alias("likers"), returns.alias("returning_likers"))
+            .withColumn("retention", F.col("returning_likers") / F.col("likers")))
+
+
+POST_LIKE_RETENTION_SQL = """
+WITH liked AS (
+  SELECT l.post_id, p.user_id, l.user_id AS liker, l.liked_at
+  FROM post_likes l JOIN (SELECT DISTINCT id, user_id FROM posts) p ON l.post_id = p.id
+  WHERE l.user_id IS NOT NULL AND l.liked_at IS NOT NULL),
+starts AS (SELECT post_id, user_id, liker, min(liked_at) AS start FROM liked GROUP BY ALL),
+back AS (
+  SELECT DISTINCT s.post_id, s.liker FROM starts s JOIN liked l
+    ON l.liker = s.liker AND l.user_id = s.user_id AND l.post_id <> s.post_id
+   AND l.liked_at > s.start AND l.liked_at <= s.start + INTERVAL 168 HOUR)
+SELECT s.post_id, s.user_id, count(*) AS likers, count(b.liker) AS returning_likers,
+       count(b.liker) / count(*) AS retention
+FROM starts s LEFT JOIN back b ON b.post_id = s.post_id AND b.liker = s.liker
+GROUP BY s.post_id, s.user_id
+"""
+
+
 def liker_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return liker_cohorts(read_table(spark, data_dir, "post_likes"))
 
 
 def viral_trendsetters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return viral_trendsetters(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "post_likes"))
+
+
+def post_like_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return post_like_retention(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "post_likes"))

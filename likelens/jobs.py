@@ -1,15 +1,15 @@
-"""The batch jobs by name, each a function of ``(spark, data_dir)``."""
+"""The batch jobs by name, each a function of ``(spark, source)`` and perhaps ``as_of`` or ``state``."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from likelens.plans import (approx, checks, cleaning, graph, incremental, likers, models, people,
-                            sales, social, text, users, validation)
+from likelens.plans import (approx, archive, checks, cleaning, graph, incremental, likers, models, people,
+                            recommendations, sales, search, social, text, users, validation)
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     "viral_posts": social.viral_posts_job,
@@ -50,6 +50,10 @@ JOBS: dict[str, Job] = {
     "sales_by_product_margin": sales.sales_by_product_margin_job,
     "liker_cohorts": likers.liker_cohorts_job,
     "viral_trendsetters": likers.viral_trendsetters_job,
+    "post_like_retention": likers.post_like_retention_job,
+    "post_search_index": search.post_search_index_job,
+    "recommend_posts": recommendations.recommend_posts_job,
+    "archive_accounts": archive.archive_accounts_job,
     "sales_report_lines": sales.sales_report_lines_job,
     "word_count": text.word_count_job,
     "top_words": text.top_words_job,

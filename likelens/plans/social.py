@@ -26,13 +26,12 @@ from likelens.operators.engagement import (daily_like_counts, like_totals,
 from likelens.operators.ranking import top_k, top_k_per_group, with_position
 from likelens.operators.skew import split_hot_join
 from likelens.sources.catalog import save_table
-from likelens.sources.jdbc import JdbcConnection, read_table_jdbc, write_table_jdbc
+from likelens.sources.jdbc import JdbcConnection, replace_table_jdbc
 from likelens.sources.tables import read_social, read_table
 
-#: The instant the registered recency queries are evaluated at, so their results are repeatable.
-RECENT_AS_OF = dt.datetime(2024, 3, 31, 12, 0, tzinfo=dt.timezone.utc)
-#: The instant the registered trending query is evaluated at.
-TRENDING_AS_OF = dt.datetime(2024, 4, 20, 0, 0, tzinfo=dt.timezone.utc)
+#: When a job is to look back from: an aware time, an ISO text (UTC if it names no zone) or, if not
+#: given, the moment at which the job runs.
+Instant = dt.datetime | str | None
 
 VIRAL_COLUMNS = ["post_id", "like_date", "daily_likes", "moving_avg", "spike_ratio",
                  "content", "created_at", "user_id"]
@@ -117,18 +116,25 @@ WHERE s.spike_ratio > 2.0
 """
 
 
-def viral_posts_job(spark: SparkSession, data_dir: str, jdbc: JdbcConnection | None = None,
+def viral_posts_job(spark: SparkSession, source: str | JdbcConnection,
                     table: str = "viral_posts") -> DataFrame:
     """Find spiking post-days and save them as ``table``, replacing earlier contents (also with
-    an empty result): in the session catalog, or in a relational database when ``jdbc`` is given."""
-    _, posts, likes = read_social(spark, data_dir)
-    result = viral_posts(posts, likes)
-    if jdbc is not None:
-        write_table_jdbc(result, jdbc, table, mode="overwrite")
-        return read_table_jdbc(spark, jdbc, table)
+    an empty result)."""
+    result = viral_posts(read_table(spark, source, "posts"), read_table(spark, source, "post_likes"))
     return save_table(result, table)
 
 
+def viral_posts_database_job(spark: SparkSession, conn: JdbcConnection | None = None,
+                             schema: str = "public", table: str = "viral_posts") -> DataFrame:
+    """Find spiking post-days from a database's posts and likes and replace a table there by them.
+
+    The connection comes from the caller or from the ``DB_*`` environment variables.
+    """
+    conn = conn or JdbcConnection.from_env()
+    result = viral_posts(read_table(spark, conn, "posts"), read_table(spark, conn, "post_likes"))
+    return replace_table_jdbc(result, conn, table, schema)
+
+
 def viral_authors(posts: DataFrame, likes: DataFrame) -> DataFrame:
     """Authors whose posts had like spikes: spike days, spiking posts and the largest ratio."""
     return (viral_posts(posts, likes).groupBy("user_id")
@@ -147,18 +153,30 @@ FROM v GROUP BY user_id
 
 # --------------------------------------------------------------------------- post totals
 
-def posts_with_totals(posts: DataFrame, likes: DataFrame) -> DataFrame:
-    """Every distinct post with ``total_likes`` (distinct like ids naming it, 0 if none)."""
-    post_rows = unique_posts(posts, "user_id", "content", "created_at")
+def posts_with_totals(posts: DataFrame, likes: DataFrame,
+                      columns: tuple[str, ...] = ("user_id", "content", "created_at")) -> DataFrame:
+    """Every distinct post with ``columns`` and ``total_likes`` (distinct like ids naming it, 0 if none)."""
+    post_rows = unique_posts(posts, *columns)
     totals = like_totals(likes)
     joined = post_rows.join(totals, post_rows["id"] == totals["post_id"], "left")
-    return joined.select("id", "user_id", "content",
-                         F.coalesce("total_likes", F.lit(0)).alias("total_likes"), "created_at")
+    return joined.select("id", *columns, F.coalesce("total_likes", F.lit(0)).alias("total_likes"))
+
+
+def most_liked(posts: DataFrame, likes: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most-liked posts with ``total_likes`` and ``rank``, best first.
+
+    Posts are ranked by id and count alone; only the winners' text is fetched.
+    """
+    scored = posts_with_totals(posts, likes, ()).withColumnRenamed("id", "post_id")
+    order = [F.desc("total_likes"), F.asc("post_id")]
+    top = F.broadcast(top_k(scored, order, k, rank="rank"))
+    return posts.join(top, posts["id"] == top["post_id"]).select(
+        "post_id", "user_id", "content", "created_at", "total_likes", "rank").distinct().orderBy("rank")
 
 
 def posts_view(posts: DataFrame, likes: DataFrame, view_name: str | None = "posts_view") -> DataFrame:
     """Every post with its all-time like count, registered as a temporary view for SQL users."""
-    result = posts_with_totals(posts, likes)
+    result = posts_with_totals(posts, likes).select("id", "user_id", "content", "total_likes", "created_at")
     if view_name:
         result.createOrReplaceTempView(view_name)
     return result
@@ -177,16 +195,18 @@ def posts_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts_view(posts, likes)
 
 
-def recent_posts(posts: DataFrame, as_of: dt.datetime | str | None = None,
+def recent_posts(posts: DataFrame, as_of: Instant = None,
                  days: int = 30) -> DataFrame:
     """Posts created at or after midnight UTC ``days`` days before ``as_of``'s day.
 
     There is no upper bound, so posts dated after ``as_of`` are kept.  The bound is a literal
     instant compared with the bare column, so it is pushed into the parquet scan.
     """
-    cutoff = recency_cutoff(as_of, days)
-    kept = posts.where(F.col("created_at") >= F.lit(cutoff))
-    return unique_posts(kept, "user_id", "content", "created_at")
+    return unique_posts(_created_since(posts, as_of, days), "user_id", "content", "created_at")
+
+
+def _created_since(posts: DataFrame, as_of: Instant, days: int) -> DataFrame:
+    return posts.where(F.col("created_at") >= F.lit(recency_cutoff(as_of, days)))
 
 
 RECENT_POSTS_SQL = """
@@ -195,18 +215,13 @@ WHERE created_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
 """
 
 
-def top_recent_posts(posts: DataFrame, likes: DataFrame, as_of: dt.datetime | str | None = None,
+def top_recent_posts(posts: DataFrame, likes: DataFrame, as_of: Instant = None,
                      days: int = 30, k: int = 10) -> DataFrame:
     """The ``k`` most-liked posts among those created in the last ``days`` days.
 
     Likes of any age count; unliked recent posts are eligible with 0; ties go to the smaller id.
     """
-    recent = recent_posts(posts, as_of, days)
-    totals = like_totals(likes)
-    joined = recent.join(totals, recent["id"] == totals["post_id"], "left")
-    scored = joined.select(recent["id"].alias("post_id"), "user_id", "content", "created_at",
-                           F.coalesce("total_likes", F.lit(0)).alias("total_likes"))
-    return top_k(scored, [F.desc("total_likes"), F.asc("post_id")], k)
+    return most_liked(_created_since(posts, as_of, days), likes, k).drop("rank")
 
 
 TOP_RECENT_POSTS_SQL = """
@@ -218,20 +233,18 @@ ORDER BY total_likes DESC, post_id COLLATE "C" LIMIT 10
 """
 
 
-def top_recent_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_recent_posts_job(spark: SparkSession, data_dir: str, as_of: Instant = None) -> DataFrame:
     _, posts, likes = read_social(spark, data_dir)
-    return top_recent_posts(posts, likes, as_of=RECENT_AS_OF)
+    return top_recent_posts(posts, likes, as_of)
 
 
-def recent_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recent_posts(read_table(spark, data_dir, "posts"), as_of=RECENT_AS_OF)
+def recent_posts_job(spark: SparkSession, data_dir: str, as_of: Instant = None) -> DataFrame:
+    return recent_posts(read_table(spark, data_dir, "posts"), as_of)
 
 
 def top_posts_all_time(posts: DataFrame, likes: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-liked posts over all time, numbered by ``rank``."""
-    scored = posts_with_totals(posts, likes).withColumnRenamed("id", "post_id")
-    top = top_k(scored, [F.desc("total_likes"), F.asc("post_id")], k, rank="rank")
-    return top.select("post_id", "user_id", "content", "created_at", "total_likes", "rank")
+    return most_liked(posts, likes, k)
 
 
 TOP_POSTS_ALL_TIME_SQL = """
@@ -244,7 +257,7 @@ ORDER BY total_likes DESC, id COLLATE "C" LIMIT 10
 
 def top_posts_per_author(posts: DataFrame, likes: DataFrame, k: int = 3) -> DataFrame:
     """Each author's ``k`` most-liked posts (unliked posts compete with 0)."""
-    scored = posts_with_totals(posts, likes).withColumnRenamed("id", "post_id")
+    scored = posts_with_totals(posts, likes, ("user_id",)).withColumnRenamed("id", "post_id")
     top = top_k_per_group(scored, ["user_id"], [F.desc("total_likes"), F.asc("post_id")], k)
     return top.select("user_id", "rank", "post_id", "total_likes")
 
@@ -259,10 +272,10 @@ WHERE rank <= 3
 """
 
 
-def trending_posts(posts: DataFrame, likes: DataFrame, as_of: dt.datetime | str,
+def trending_posts(posts: DataFrame, likes: DataFrame, as_of: Instant = None,
                    days: int = 7, k: int = 10) -> DataFrame:
     """The ``k`` posts with most likes in ``[as_of - days, as_of)``, whatever their age."""
-    end = as_utc(as_of)
+    end = as_utc(as_of or dt.datetime.now(dt.timezone.utc))
     start = end - dt.timedelta(days=days)
     window = likes.where((F.col("liked_at") >= F.lit(start)) & (F.col("liked_at") < F.lit(end)))
     recent = like_totals(window, "recent_likes")
@@ -284,9 +297,9 @@ ORDER BY rank LIMIT 10
 """
 
 
-def trending_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_posts_job(spark: SparkSession, data_dir: str, as_of: Instant = None) -> DataFrame:
     _, posts, likes = read_social(spark, data_dir)
-    return trending_posts(posts, likes, as_of=TRENDING_AS_OF)
+    return trending_posts(posts, likes, as_of)
 
 
 # --------------------------------------------------------------------------- posts with likes

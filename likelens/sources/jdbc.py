@@ -8,6 +8,7 @@ Connection settings come from the caller or from the environment, never from cod
 from __future__ import annotations
 
 import os
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,33 @@ def write_table_jdbc(df: DataFrame, conn: JdbcConnection, table: str, mode: str
                   properties={**conn.properties, "batchsize": str(batch_size)})
 
 
+def _catalog(spark: SparkSession, conn: JdbcConnection) -> str:
+    """A Spark catalog over the connection, to drop and rename tables in the database."""
+    name = f"jdbc_{zlib.crc32(conn.url.encode()):08x}"
+    prefix = f"spark.sql.catalog.{name}"
+    spark.conf.set(prefix, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    for key, value in {**conn.properties, "url": conn.url}.items():
+        spark.conf.set(f"{prefix}.{key}", value)
+    return name
+
+
+def replace_table_jdbc(df: DataFrame, conn: JdbcConnection, table: str, schema: str = "public") -> DataFrame:
+    """Replace ``table`` with all rows of ``df``, also with none, and return a reader of it.
+
+    The rows are written to ``<table>_new`` first, which then takes the table's place.  So ``df`` may
+    read the old table, and readers never see half a result.  A stop leaves the old table as it is, or,
+    between the last two steps, the complete new one under its first name; running again mends both.
+    """
+    spark = df.sparkSession
+    write_table_jdbc(df, conn, f'{schema}."{table}_new"')
+    where = f"{_catalog(spark, conn)}.{schema}"
+    for row in spark.sql(f"SHOW TABLES IN {where}").collect():
+        if row["tableName"].lower() == table.lower():  # databases keep names in upper or lower case
+            spark.sql(f"DROP TABLE {where}.`{row['tableName']}`")
+    spark.sql(f"ALTER TABLE {where}.`{table}_new` RENAME TO {schema}.`{table}`")
+    return read_table_jdbc(spark, conn, f"{schema}.{table}")
+
+
 def load_tables_jdbc(conn: JdbcConnection, tables: list[tuple[str, DataFrame]],
                      batch_size: int = 10_000) -> None:
     """Append related tables in the given order, parents before children."""

@@ -8,8 +8,11 @@ the parquet scan prune the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from likelens.sources.jdbc import JdbcConnection, read_table_jdbc, read_table_sliced
+
 USERS = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -60,18 +63,28 @@ SCHEMAS: dict[str, T.StructType] = {
     "people": PEOPLE,
 }
 
+#: The time columns by which database tables are read in parallel.
+SLICED_BY = {"posts": "created_at", "post_likes": "liked_at"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data folder (one parquet dataset per table)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table from ``data_dir`` under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, source: str | JdbcConnection, name: str) -> DataFrame:
+    """Read a raw table under its declared schema, from a data folder or a relational database.
+
+    Large database tables are read in parallel slices of their time column.
+    """
+    if isinstance(source, JdbcConnection):
+        rows = (read_table_sliced(spark, source, name, SLICED_BY[name]) if name in SLICED_BY
+                else read_table_jdbc(spark, source, name))
+        return rows.select([F.col(field.name).cast(field.dataType) for field in SCHEMAS[name].fields])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
 
 
-def read_social(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_social(spark: SparkSession, source: str | JdbcConnection) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three social tables: users, posts and post_likes."""
-    return (read_table(spark, data_dir, "users"), read_table(spark, data_dir, "posts"),
-            read_table(spark, data_dir, "post_likes"))
+    return (read_table(spark, source, "users"), read_table(spark, source, "posts"),
+            read_table(spark, source, "post_likes"))

@@ -1,5 +1,7 @@
 """The command-line runner lists and runs jobs."""
 
+import pytest
+
 from likelens.__main__ import main
 from likelens.jobs import JOBS
 
@@ -11,3 +13,9 @@ def test_list(capsys):
 
 def test_every_job_is_callable():
     assert all(callable(job) for job in JOBS.values()) and len(JOBS) >= 60
+
+
+def test_refuses_options_that_a_job_does_not_take(capsys):
+    with pytest.raises(SystemExit):
+        main(["word_count", "folder", "--as-of", "2024-01-01"])
+    assert "takes no --as-of" in capsys.readouterr().err

@@ -26,7 +26,7 @@ def test_no_python_evaluation_in_core_queries(tables):
 
 
 def test_top_k_is_take_ordered(tables):
-    df = social.top_recent_posts(tables["posts"], tables["post_likes"], social.RECENT_AS_OF)
+    df = social.top_recent_posts(tables["posts"], tables["post_likes"], "2024-03-31T12:00")
     assert "TakeOrderedAndProject" in plan(df)
 
 
@@ -35,7 +35,7 @@ def test_summary_scans_sales_once(tables):
 
 
 def test_recency_filter_and_pruning_reach_the_scan(tables):
-    p = plan(social.recent_posts(tables["posts"], social.RECENT_AS_OF))
+    p = plan(social.recent_posts(tables["posts"], "2024-03-31T12:00"))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in p
     likes_scan = [line for line in plan(social.daily_likes(tables["post_likes"])).splitlines()
                   if "FileScan parquet" in line][0]

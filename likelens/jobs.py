@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from likelens.plans import (approx, archive, checks, cleaning, graph, incremental, likers, models, people,
-                            recommendations, sales, search, social, text, users, validation)
+from likelens.plans import (accounts, approx, archive, bursts, checks, cleaning, graph, incremental,
+                            likers, models, people, recommendations, sales, search, social, text,
+                            together, users, validation)
 
 Job = Callable[..., DataFrame]
 
@@ -54,6 +55,10 @@ JOBS: dict[str, Job] = {
     "post_search_index": search.post_search_index_job,
     "recommend_posts": recommendations.recommend_posts_job,
     "archive_accounts": archive.archive_accounts_job,
+    "sales_subtotals": sales.sales_subtotals_job,
+    "like_bursts": bursts.like_bursts_job,
+    "co_liked_posts": together.co_liked_posts_job,
+    "duplicate_accounts": accounts.duplicate_accounts_job,
     "sales_report_lines": sales.sales_report_lines_job,
     "word_count": text.word_count_job,
     "top_words": text.top_words_job,

@@ -272,3 +272,34 @@ def product_revenue_rank_job(spark, data_dir):
 
 def sales_report_lines_job(spark, data_dir):
     return sales_report_lines(_purchases(spark, data_dir))
+
+
+def sales_subtotals(sales: DataFrame) -> DataFrame:
+    """One report with a row per product, per category and for all sales, told apart by ``level``.
+
+    Sales are first summed per category and product; the subtotals are sums of these few rows.  A
+    NULL category is one like any other.
+    """
+    amount = F.col("price") * F.col("quantity")
+    products = distinct_by_id(sales).groupBy("category", "product").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.sum("quantity").alias("total_quantity"),
+        F.sum(amount).alias("total_revenue"), F.count(amount).alias("n_priced"))
+    level = F.element_at(F.array(*map(F.lit, ["product", "category", "none", "total"])),
+                         (F.grouping_id() + 1).cast("int"))
+    sums = [F.sum(name).alias(name) for name in ("n_sales", "total_quantity", "total_revenue", "n_priced")]
+    report = products.groupingSets([["category", "product"], ["category"], []], "category", "product").agg(
+        level.alias("level"), *sums)
+    return report.select("level", "category", "product", "n_sales", "total_quantity", "total_revenue",
+                         F.try_divide("total_revenue", "n_priced").alias("avg_revenue"))
+
+
+SALES_SUBTOTALS_SQL = """
+SELECT CASE grouping(category, product) WHEN 0 THEN 'product' WHEN 1 THEN 'category' ELSE 'total' END AS level,
+       category, product, count(*) AS n_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(price * quantity) AS BIGINT) AS total_revenue, avg(price * quantity) AS avg_revenue
+FROM (SELECT DISTINCT * FROM purchases) GROUP BY GROUPING SETS ((category, product), (category), ())
+"""
+
+
+def sales_subtotals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_subtotals(read_table(spark, data_dir, "purchases"))

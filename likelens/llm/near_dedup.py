@@ -1,9 +1,10 @@
 """Near-duplicate documents by DartMinHash signatures and a banded join.
 
-Picture each shingle of a document as a strip as wide as its weight, at which darts fall at random
-moments, the same for every document that has the shingle.  Each dart belongs to one of the
-signature's coordinates, and the earliest dart per coordinate is kept.  Two documents agree in a
-coordinate with a probability equal to their weighted Jaccard similarity.  Only the first darts
+Picture each shingle as a strip without end, at which darts fall at random moments and places, the
+same for every document that has the shingle.  A document owns as much of the strip as the shingle
+weighs in it, and only the darts there count.  Each dart belongs to one of the signature's
+coordinates, and the earliest one per coordinate is kept.  Two documents agree in a coordinate with a
+probability equal to their weighted Jaccard similarity.  Only the first darts
 matter, about ``k log k`` for ``k`` coordinates however long the document, so long texts cost hardly
 more than short ones.
 
@@ -31,30 +32,45 @@ SIMILARITY = 0.8
 BANDS, ROWS = 30, 6
 
 
+def strip_pieces(row: np.ndarray, item: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut each item's strip at 1, 2, 4, 8 ... as far as its weight reaches.
+
+    Returns for each piece its row, an item number of its own, where it begins, its width and where the
+    weight ends.  The darts of a piece don't depend on the weight.
+    """
+    n_pieces = np.ceil(np.log2(np.maximum(weight, 1))).astype(np.int64) + 1
+    each = np.repeat(np.arange(len(row)), n_pieces)
+    nth = np.arange(len(each)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
+    low = np.where(nth == 0, 0, 2.0 ** (nth - 1))
+    own = np.where(nth == 0, item[each], mix(item[each] + nth.astype(np.uint64)))
+    return row[each], own, low, np.where(nth == 0, 1, low), weight[each]
+
+
 def dart_signatures(row: np.ndarray, item: np.ndarray, weight: np.ndarray, n_rows: int,
                     k: int) -> np.ndarray:
     """Earliest dart per coordinate: an ``n_rows`` by ``k`` array of dart ids, 0 for empty rows.
 
-    ``row, item, weight`` list the weighted items of each row, each item once.  A strip of whole
-    width ``w`` is hit ``w`` times as often as one of width 1.
+    ``row, item, weight`` list the weighted items of each row, each item once.
     """
+    row, item, low, width, end = strip_pieces(row, item, weight)
     best_time = np.full(n_rows * k, np.inf)
     best = np.zeros(n_rows * k, np.uint64)
-    total = np.bincount(row, weights=weight, minlength=n_rows)
+    total = np.bincount(row, weights=np.minimum(end - low, width), minlength=n_rows)
     # Up to this moment a row is hit about k * (log k + 3) times: few coordinates stay empty.
     until = np.divide(k * (np.log(k) + 3), total, out=np.zeros(n_rows), where=total > 0)
     seen = np.zeros(n_rows)
     waiting = total > 0
     while waiting.any():
         on = waiting[row]
-        at, dart, speed = row[on], mix(item[on] + STEP), weight[on]
+        at, dart, piece = row[on], mix(item[on] + STEP), np.flatnonzero(on)
         time = np.zeros(len(at))
         while len(at):
             dart = mix(dart + STEP)
-            time += -np.log((dart >> np.uint64(11)) * 2.0**-53 + 2.0**-54) / speed
+            time += -np.log((dart >> np.uint64(11)) * 2.0**-53 + 2.0**-54) / width[piece]
             early = time < until[at]
-            at, dart, speed, time = at[early], dart[early], speed[early], time[early]
-            fresh = time >= seen[at]
+            at, dart, piece, time = at[early], dart[early], piece[early], time[early]
+            where = (mix(dart ^ STEP) >> np.uint64(11)) * 2.0**-53
+            fresh = (time >= seen[at]) & (low[piece] + where * width[piece] < end[piece])
             place = at[fresh] * k + (mix(dart[fresh]) % np.uint64(k)).astype(np.int64)
             when, which = time[fresh], dart[fresh]
             order = np.argsort(-when, kind="stable")  # the earliest is written last
@@ -102,7 +118,7 @@ def _sets(batches: Iterator[pa.RecordBatch], counted: bool) -> Iterator[pa.Recor
             row, item = row[each], mix(item[each] + nth.astype(np.uint64))
         ends = np.cumsum(np.bincount(row, minlength=len(batch)))
         sets = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32),
-                                        (item >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                                        item.view(np.int64))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["doc_id", "shingles"])
 
 
@@ -185,7 +201,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
         members.select(F.col("node").alias("doc_id")).distinct(), "near-involved"))
     sets = materialize(
         texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-            lambda batches: _sets(batches, counted), "doc_id bigint, shingles array<int>"),
+            lambda batches: _sets(batches, counted), "doc_id bigint, shingles array<bigint>"),
         "near-sets")
     pairs = members.where("node != lead").select(
         F.col("lead").alias("a"), F.col("node").alias("b")).distinct()

@@ -18,9 +18,10 @@ def test_signatures_agree_as_often_as_weighted_sets_are_alike():
     row = np.repeat([0, 1], 300)
     k = 4000
     one, other = dart_signatures(row, np.tile(items, 2), np.concatenate([a, b]), 2, k)
-    # Strips of unequal width are hit at different moments, so only equal weights agree exactly.
-    same, = dart_signatures(np.zeros(300, int), items, a, 1, k)
-    assert (one == same).all()
+    assert (one == other).mean() == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.03)
+    for factor in (2, 0.3, 50):  # a document with all weights doubled is half as alike
+        signatures = dart_signatures(row, np.tile(items, 2), np.concatenate([a, a * factor]), 2, k)
+        assert (signatures[0] == signatures[1]).mean() == pytest.approx(min(factor, 1 / factor), abs=0.03)
     shared = dart_signatures(np.repeat([0, 1], 240), np.concatenate([items[:240], items[60:]]),
                              np.ones(480), 2, k)
     assert (shared[0] == shared[1]).mean() == pytest.approx(180 / 300, abs=0.03)
@@ -42,6 +43,23 @@ def test_empty_table(make_docs):
     assert near_duplicates(make_docs([])).count() == 0
 
 
+def test_equals_comparing_all_pairs(make_docs):
+    """Random edits of a few texts: the same classes as by linking all pairs that are alike enough."""
+    draw = np.random.default_rng(4)
+    texts = [text(*draw.choice(100, draw.integers(0, 5), replace=False).tolist()) for _ in range(60)]
+    texts += [" ".join(draw.permutation(BASE)) for _ in range(3)]
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    classes = list(range(len(texts)))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            if len(one & other) >= 0.8 * len(one | other):
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if name == high else name for name in classes]
+    found = near_duplicates(make_docs(list(enumerate(texts)))).collect()
+    assert 4 < len(set(classes)) < 50
+    assert {row.doc_id: row.class_id for row in found} == dict(enumerate(classes))
+
+
 def test_a_shared_passage_links_nothing(make_docs):
     passage = " ".join(BASE[:60])
     docs = make_docs([(i, passage + " " + " ".join(f"own{i}x{j}" for j in range(40))) for i in range(60)])

@@ -117,7 +117,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     more = (F.col("position") < F.col("threshold")) & (F.col("whole") < most_repeats)
     return (
         sizes.join(plans, same_source(sizes, plans))
-        .withColumn("copies", (F.col("whole") + more.cast("int")).cast("int"))
+        # A source without any word has no target, so nothing of it is taken.
+        .withColumn("copies", F.when(F.col("source_size") > 0, F.col("whole") + more.cast("int")).otherwise(0)
+                    .cast("int"))
         .select("doc_id", sizes["source"], "size", "source_size", "target", "copies",
                 (F.col("size") * F.col("copies")).alias("taken"))
     )

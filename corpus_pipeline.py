@@ -1,7 +1,9 @@
 """From raw documents to token shards: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on what the one before it kept.  Its result is
-written and read again, so a stage that fails is repeated alone.
+written and read again, so a stage that fails is repeated alone.  Null texts count as empty ones, and an
+empty table passes all stages.  The first three stages judge documents by their ``doc_id``: rows that
+repeat one are dropped if one of them is, and rows without an id are kept.
 """
 
 from __future__ import annotations
@@ -38,9 +40,14 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out and repeat documents so that the sources have their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").select(
+    """Leave out and repeat documents so that the sources have their target weights.
+
+    Rows of one source that repeat an id, or have none, are each taken as often as the mix says.
+    """
+    mixed = mix_sources(docs).where("copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return docs.join(mixed, same).select(
         *docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 

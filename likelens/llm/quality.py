@@ -13,14 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likelens.llm.arrow_text import pieces, text_bytes, word_hashes
 from likelens.llm.corpus import LABELS, documents, held_out, read_corpus
 from likelens.llm.language import labelled_sample
 
-#: Training reads at most about so many documents per label, none longer than so many characters.
+#: Training reads at most about so many documents per label, and of long ones so many characters.
 SAMPLE_TEXTS, SAMPLE_CHARS = 2_000, 20_000
 THRESHOLD = 0.3
 
@@ -165,14 +165,25 @@ def train_field(lines: Lines, label: np.ndarray, weight: np.ndarray, rounds: int
     return field
 
 
+def training_text() -> Column:
+    """The text, or a stretch of whole lines from anywhere in it if it is long."""
+    length = F.char_length("text")
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(length - SAMPLE_CHARS, F.lit(1)).cast("long")).cast("int") + 1
+    stretch = F.regexp_replace(F.substr("text", start, F.lit(SAMPLE_CHARS)), r"^[^\n]*\n|\n[^\n]*$", "")
+    return F.when(length > SAMPLE_CHARS, stretch).otherwise(F.col("text"))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> LineField | None:
-    """Learn quality from ``labels.quality``; ``None`` without documents of both labels."""
-    known = (docs.select("doc_id", "text").where(F.char_length(F.coalesce("text", F.lit(""))) <= SAMPLE_CHARS)
-             .join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id"))
+    """Learn quality from ``labels.quality``; ``None`` without documents of both labels.
+
+    The sample is drawn by ids and labels alone, so only the texts chosen are moved.
+    """
+    known = docs.select("doc_id").join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
     counts = dict(known.groupBy("quality").count().collect())
     if len(counts) < 2:
         return None
-    rows = labelled_sample(known, "quality", SAMPLE_TEXTS).collect()
+    chosen = labelled_sample(known, "quality", SAMPLE_TEXTS).distinct()
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", training_text().alias("text")).collect()
     rows.sort(key=lambda row: (row.doc_id, row.text or ""))
     label = np.array([row.quality for row in rows], float)
     stands_for = np.where(label == 1, max(1, counts[1] / SAMPLE_TEXTS), max(1, counts[0] / SAMPLE_TEXTS))

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from likelens.llm.language import fit_languages, identify_languages, identify_languages_job
 from likelens.llm.quality import fit_quality, score_quality, score_quality_job
-from likelens.llm.corpus import documents
+from likelens.llm.corpus import LABELS, documents
 
 
 def test_languages_of_held_out_texts(spark, data_root):
@@ -30,3 +30,12 @@ def test_quality_without_labels_rejects_nothing(spark, make_docs):
     docs = make_docs([(1, None), (2, "x\n" * 5000), (2, "")])
     labels = spark.createDataFrame([], "doc_id bigint, quality bigint, toxic bigint")
     assert [row.score for row in score_quality(docs, fit_quality(docs, labels)).collect()] == [1.0] * 3
+
+
+def test_quality_is_learned_from_long_texts_too(spark, make_docs):
+    """Made up: all good texts are far longer than what training reads of each."""
+    good = "The river runs past the old mill and on to the sea.\n" * 1000
+    docs = make_docs([(i, good if i % 2 else "BUY $$$ NOW!!! " * 5) for i in range(40)])
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(40)], LABELS)
+    scores = {row.doc_id: row.score for row in score_quality(docs, fit_quality(docs, labels)).collect()}
+    assert all((score > 0.5) == bool(doc_id % 2) for doc_id, score in scores.items())

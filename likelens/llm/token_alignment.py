@@ -1,6 +1,7 @@
 """Aligning two tokenizers: which tokens cover the same bytes, and how often over the whole corpus.
 
-A first pass over the documents counts the pairs of tokens that overlap.  The distinct pairs get a
+Documents are encoded once and their ids stored.  A first pass over these counts the pairs of tokens
+that overlap.  The distinct pairs get a
 minimal perfect hash, so that each task can add its counts to a dense vector, and the vectors are
 summed in a tree.  A second pass aligns the documents again and looks up how common each of their
 links is.  The hash stores each pair beside its count, which tells whether a looked-up pair is meant.
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +33,13 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Neither tokenizer joins what stands on the two sides of such a space.
 CUT = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
 STRETCH_CHARS = 1 << 20
+#: How token ids are stored; both vocabularies have fewer than 65,536.
+IDS = np.dtype("<u2")
+PARTS = pa.list_(pa.struct([("a", pa.binary()), ("b", pa.binary())]))
 #: Distinct pairs are hashed in so many parts: two vocabularies have some million pairs that overlap.
 SEGMENTS = 64
 #: Counts of at most this many pairs (16 bytes each) are sent to the executors at once.
 PAIRS_AT_ONCE = 1 << 23
-#: More ids than any vocabulary has.
-VOCABULARY = 1 << 20
 #: So many count vectors are added up in one task of the tree.
 FAN_IN = 16
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
@@ -87,29 +90,30 @@ class TokenAligner:
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))]
+        if max(len(self.a_bytes), len(self.b_bytes)) > 1 << 16:
+            raise ValueError("a vocabulary has over 65,536 ids")
         self.a_sizes = np.array(list(map(len, self.a_bytes)))
         self.b_sizes = np.array(list(map(len, self.b_bytes)))
         #: Each id as text, followed by a comma or, at the end of a group, by what ends it.
         self.symbols = pa.array([f"{i}{end}" for i in range(len(self.a_bytes)) for end in ",|"]
                                 + [f"{i}{end}" for i in range(len(self.b_bytes)) for end in ",;"])
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Both tokenizers' ids for each text; none if a tokenizer's tokens don't spell it out."""
-        a_ids, b_ids = [], []
-        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
-            whole = (" " + text).encode()
-            a = self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
-            spelled = text and all(b"".join(map(table.__getitem__, ids)) == whole for table, ids in (
-                (self.a_bytes, a.tolist()), (self.b_bytes, b)))
-            a_ids.append(a if spelled else a[:0])
-            b_ids.append(np.array(b if spelled else [], np.int64))
-        return a_ids, b_ids
-
-    def align(self, texts: list[str]) -> Alignment:
-        """Align texts, each with a space before it."""
-        a_ids, b_ids = self.encode(texts)
-        a, b = np.concatenate(a_ids), np.concatenate(b_ids)
-        a_tokens, b_tokens = (np.array(list(map(len, ids)), np.int64) for ids in (a_ids, b_ids))
+    def encode(self, text: str | None) -> list[dict[str, bytes]]:
+        """Both tokenizers' ids for each part of a text; none if they don't spell it out."""
+        parts = []
+        for part in cut(text, STRETCH_CHARS) if text else ():
+            whole = (" " + part).encode()
+            a = self.a.encode_to_numpy(" " + part, disallowed_special=())
+            b = self.b.encode(part)
+            if any(b"".join(map(table.__getitem__, ids)) != whole for table, ids in (
+                    (self.a_bytes, a.tolist()), (self.b_bytes, b))):
+                return []
+            parts.append({"a": a.astype(IDS).tobytes(), "b": np.array(b, IDS).tobytes()})
+        return parts
+
+    def align(self, a: pa.BinaryArray, b: pa.BinaryArray) -> Alignment:
+        """Align the parts of texts by the ids that each has."""
+        (a, a_tokens), (b, b_tokens) = stored_ids(a), stored_ids(b)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         text_ends = np.append(0, a_ends)[np.cumsum(a_tokens)]
 
@@ -134,8 +138,8 @@ class TokenAligner:
         bounds = np.frombuffer(offsets, np.int64)[np.append(0, np.cumsum(a_tokens + b_tokens))].tolist()
         content = memoryview(content or b"")
         return Alignment(
-            a_tokens, b_tokens, np.bincount(text[group_end], minlength=len(texts)),
-            np.bincount(text, minlength=len(texts)), a[a_place] << 32 | b[b_place],
+            a_tokens, b_tokens, np.bincount(text[group_end], minlength=len(a_tokens)),
+            np.bincount(text, minlength=len(a_tokens)), a[a_place] << 32 | b[b_place],
             [content[start:end] for start, end in zip(bounds, bounds[1:])])
 
 
@@ -152,23 +156,30 @@ def cut(text: str, most: int) -> list[str]:
     return [*parts, text[start:]]
 
 
-def align_all(aligner: TokenAligner, texts: list[str | None],
-              most: int = STRETCH_CHARS) -> Iterator[tuple[list[int], Alignment]]:
-    """Align texts of any length, a stretch at a time; with the row of each aligned text or part."""
-    rows, waiting, size = [], [], 0
-    for row, text in enumerate(texts):
-        parts = cut(text or "", most)
-        if len(parts) > 1 and not all(len(aligner.encode([part])[0][0]) for part in parts):
-            parts = []  # a part isn't spelled out, so the whole text isn't
-        for part in parts:
-            rows.append(row)
-            waiting.append(part)
-            size += len(part)
-            if size >= most:
-                yield rows, aligner.align(waiting)
-                rows, waiting, size = [], [], 0
-    if rows:
-        yield rows, aligner.align(waiting)
+def stored_ids(ids: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids one after the other, and how many each element has."""
+    bounds = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1]
+    content = np.frombuffer(ids.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+    return content.view(IDS).astype(np.int64), np.diff(bounds) // IDS.itemsize
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch], aligner) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches, most=STRETCH_CHARS):
+        encoded = [aligner().encode(text) for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(encoded, PARTS)], ["doc_id", "parts"])
+
+
+def align_all(aligner: TokenAligner, parts: pa.ListArray,
+              most: int = STRETCH_CHARS) -> Iterator[tuple[np.ndarray, Alignment]]:
+    """Align encoded texts, some at a time; with the row of each aligned part."""
+    rows = np.repeat(np.arange(len(parts)), parts.value_lengths().to_numpy())
+    a, b = parts.flatten().flatten()
+    ends, start = np.cumsum(pc.binary_length(a).to_numpy(), dtype=np.int64), 0
+    while start < len(rows):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield rows[start:stop], aligner.align(a[start:stop], b[start:stop])
+        start = stop
 
 
 def segment_of(pairs: np.ndarray) -> np.ndarray:
@@ -191,8 +202,8 @@ def count_pairs(batches: Iterator[pa.RecordBatch], aligner, most: int = 1 << 21)
             [pa.array(segment_of(pairs), pa.int32()), pa.array(pairs), pa.array(n)], ["segment", "pair", "n"])
 
     counts, size = [], 0
-    for batch in pieces(batches, most=STRETCH_CHARS):
-        for _, found in align_all(aligner(), batch["text"].to_pylist()):
+    for batch in batches:
+        for _, found in align_all(aligner(), batch["parts"]):
             counts.append(np.unique(found.pairs, return_counts=True))
             size += len(counts[-1][0])
             if size > most:
@@ -271,9 +282,9 @@ def tree_sum(counted: DataFrame, table, parts: int) -> np.ndarray:
 def look_up(batches: Iterator[pa.RecordBatch], aligner, table, best: np.ndarray,
             last: bool) -> Iterator[pa.RecordBatch]:
     """Align documents again and add what a table knows about their links to ``n_best, count_sum``."""
-    for batch in pieces(batches, most=STRETCH_CHARS):
+    for batch in batches:
         totals, lists = np.zeros((len(batch), 6), np.int64), [None] * len(batch)
-        for rows, found in align_all(aligner(), batch["text"].to_pylist()):
+        for rows, found in align_all(aligner(), batch["parts"]):
             places = table.value.places(found.pairs)
             counts = np.append(table.value.counts, 0)[places]  # a place of -1 counts nothing
             top = (places >= 0) & (counts == best[found.pairs & 0xFFFFFFFF])
@@ -291,18 +302,18 @@ def look_up(batches: Iterator[pa.RecordBatch], aligner, table, best: np.ndarray,
         totals[:, 5] += batch["count_sum"].to_numpy()
         digests = pa.array([groups.hexdigest() if groups else "" for groups in lists])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *map(pa.array, totals.T), digests, *([] if last else [batch["text"]])],
+            [batch["doc_id"], *map(pa.array, totals.T), digests, *([] if last else [batch["parts"]])],
             ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256",
-             *([] if last else ["text"])])
+             *([] if last else ["parts"])])
 
 
-def pair_counts(docs: DataFrame, aligner) -> tuple[list, np.ndarray]:
-    """Count the links of all documents.
+def pair_counts(encoded: DataFrame, aligner) -> tuple[list, np.ndarray]:
+    """Count the links of all encoded documents.
 
     Returns broadcast tables that hold each distinct pair once, and the highest count of each b id.
     """
-    send = docs.sparkSession.sparkContext.broadcast
-    counted = materialize(docs.select("text").mapInArrow(
+    send = encoded.sparkSession.sparkContext.broadcast
+    counted = materialize(encoded.select("parts").mapInArrow(
         lambda batches: count_pairs(batches, aligner), "segment int, pair bigint, n bigint"), "alignment-pairs")
     hashes = materialize(counted.select("segment", "pair").distinct().groupBy("segment").applyInArrow(
         hash_segment, "segment int, size bigint, bits binary, levels binary, pairs binary"), "alignment-hashes")
@@ -313,7 +324,7 @@ def pair_counts(docs: DataFrame, aligner) -> tuple[list, np.ndarray]:
             size = 0
         groups[-1].append(row["segment"])
         size += row["size"]
-    tables, best = [], np.zeros(VOCABULARY, np.int64)
+    tables, best = [], np.zeros(1 << 16, np.int64)
     for segments in groups:
         table = PairTable(hashes.where(F.col("segment").isin(segments)).collect())
         if segments:
@@ -345,14 +356,17 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     def aligner() -> TokenAligner:
         return kept_in_process(name, lambda: TokenAligner(definition, model))
 
-    tables, best = pair_counts(docs, aligner)
-    found = docs.select("doc_id", "text", F.lit(0).cast("bigint").alias("n_best"),
+    encoded = materialize(docs.select("doc_id", "text").mapInArrow(
+        lambda batches: encode_batches(batches, aligner),
+        "doc_id bigint, parts array<struct<a: binary, b: binary>>"), "alignment-ids")
+    tables, best = pair_counts(encoded, aligner)
+    found = encoded.select("doc_id", "parts", F.lit(0).cast("bigint").alias("n_best"),
                         F.lit(0).cast("bigint").alias("count_sum"))
     for i, table in enumerate(tables):
         last = i == len(tables) - 1
         found = found.mapInArrow(
             lambda batches, table=table, last=last: look_up(batches, aligner, table, best, last),
-            ALIGNED + ("" if last else ", text string"))
+            ALIGNED + ("" if last else ", parts array<struct<a: binary, b: binary>>"))
     return found
 
 

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from likelens.llm import token_alignment
@@ -75,17 +76,19 @@ def test_equals_comparing_all_tokens(make_docs, tokenizer_dir, monkeypatch, at_o
     assert [tuple(row)[1:] for row in sorted(rows)] == brute_force(TEXTS, tokenizer_dir)
 
 
-def test_long_texts_are_aligned_in_parts(tokenizer_dir):
+def test_long_texts_are_aligned_in_parts(tokenizer_dir, monkeypatch):
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as a, \
             open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as b:
         aligner = TokenAligner(a.read(), b.read())
-    text = "Some words, again and again.\n" * 30
-    whole = aligner.align([text])
-    parts = [found for _, found in align_all(aligner, [text], most=100)]
-    assert len(parts) > 3
-    assert np.array_equal(np.concatenate([found.pairs for found in parts]), whole.pairs)
-    assert b"".join(x for found in parts for x in found.group_lists) == bytes(whole.group_lists[0])
-    assert not list(align_all(aligner, [text + "▁"], most=100))
+    text, none = "Some words, again and again.\n" * 30, pa.array([[]], token_alignment.PARTS)
+    whole = [found for _, found in align_all(aligner, pa.array([aligner.encode(text)], token_alignment.PARTS))]
+    monkeypatch.setattr(token_alignment, "STRETCH_CHARS", 100)
+    cut = pa.array([aligner.encode(text), [], aligner.encode(text)], token_alignment.PARTS)
+    rows, parts = zip(*align_all(aligner, cut, most=300))
+    assert len(parts) > 3 and set(np.concatenate(rows)) == {0, 2}
+    assert np.array_equal(np.concatenate([found.pairs for found in parts]), np.tile(whole[0].pairs, 2))
+    assert b"".join(x for found in parts for x in found.group_lists) == bytes(whole[0].group_lists[0]) * 2
+    assert not aligner.encode(text + "▁") and not list(align_all(aligner, none))
 
 
 def test_empty_table(make_docs, tokenizer_dir):

@@ -1,7 +1,8 @@
 """Chat formatting: records of many layouts become marked-up text for training.
 
 A record's layout is recognised by a fingerprint, the hash of its nested field paths, which selects
-a declarative mapping from fields to turns.  The template marks every turn, and escapes control
+a declarative mapping from fields to turns.  Fields that a layout doesn't use are left out of the
+fingerprint; of several layouts that fit, the one that uses most fields is taken.  The template marks every turn, and escapes control
 strings inside texts so that they can neither forge a turn nor get lost.
 """
 
@@ -24,7 +25,7 @@ ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assist
 
 @dataclass(frozen=True)
 class Layout:
-    """How one layout maps to turns: a row per turn, a list of turns, or a field per turn."""
+    """How one layout maps to turns: a row per turn, or a field per turn and then a list of turns."""
 
     order: str | None = None
     turns: str | None = None
@@ -43,13 +44,16 @@ class Layout:
 LAYOUTS = [
     Layout(order="turn", role="role", text="text"),
     Layout(turns="messages", role="role", text="content"),
+    Layout(turns="messages", role="role", text="content", fields={"system": "system"}),
     Layout(turns="conversations", role="from", text="value"),
+    Layout(turns="conversations", role="from", text="value", fields={"system": "system"}),
     Layout(fields={"prompt": "user", "response": "assistant"}),
     Layout(fields={"prompt": "user", "completion": "assistant"}),
     Layout(fields={"question": "user", "answer": "assistant"}),
     Layout(fields={"instruction": "user", "output": "assistant"}),
     Layout(fields={"instruction": "user", "input": "user", "output": "assistant"}),
     Layout(fields={"system": "system", "instruction": "user", "output": "assistant"}),
+    Layout(fields={"system": "system", "instruction": "user", "input": "user", "output": "assistant"}),
 ]
 
 
@@ -57,7 +61,9 @@ def fingerprint(paths: list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-BY_FINGERPRINT = {fingerprint(layout.paths): layout for layout in LAYOUTS}
+#: Layouts that use more fields come first.
+BY_FINGERPRINT = {fingerprint(layout.paths): layout
+                  for layout in sorted(LAYOUTS, key=lambda layout: -len(layout.paths))}
 KNOWN_PATHS = sorted({path for layout in LAYOUTS for path in layout.paths})
 LISTS = sorted({layout.turns for layout in LAYOUTS if layout.turns})
 
@@ -72,16 +78,21 @@ def schema_paths(schema: T.StructType) -> list[str]:
     return [path for path in paths if path in KNOWN_PATHS]
 
 
-def json_fingerprint(record: Column) -> Column:
-    """The fingerprint of a JSON object, taken from its own fields."""
+def json_paths(record: Column) -> Column:
+    """The nested field paths of a JSON object, taken from its own fields."""
     none = F.array().cast("array<string>")
     paths = [F.coalesce(F.json_object_keys(record), none)]
     for name in LISTS:
         first = F.json_object_keys(F.get_json_object(record, f"$.{name}[0]"))
         paths.append(F.coalesce(F.transform(first, lambda key: F.concat(
             F.lit(f"{name}[]."), key)), none))
-    known = F.array_intersect(F.concat(*paths), F.array(*map(F.lit, KNOWN_PATHS)))
-    return F.sha2(F.array_join(F.array_sort(known), "\n"), 256)
+    return F.concat(*paths)
+
+
+def json_fingerprint(paths: Column, layout: Layout) -> Column:
+    """The fingerprint of those of a record's paths that a layout uses."""
+    used = F.array_intersect(paths, F.array(*map(F.lit, layout.paths)))
+    return F.sha2(F.array_join(F.array_sort(used), "\n"), 256)
 
 
 def turn(role: Column, text: Column) -> Column:
@@ -93,7 +104,7 @@ def turn(role: Column, text: Column) -> Column:
 
 def field_turns(layout: Layout, value) -> Column:
     """Turns of a field-per-turn layout; a field without text gives none."""
-    turns = F.array(*[turn(F.lit(role), value(name)) for name, role in layout.fields.items()])
+    turns = F.array(*[turn(F.lit(role), value(name)) for name, role in layout.fields.items()]).cast(TURNS)
     return F.filter(turns, lambda t: t["text"] != "")
 
 
@@ -103,19 +114,21 @@ def table_turns(records: DataFrame, key: str) -> DataFrame:
     A table with a row per turn is gathered by ``key``; a null turn number comes first, and rows
     that share a number are ordered by role and text.  Raises ``ValueError`` for an unknown layout.
     """
-    layout = BY_FINGERPRINT.get(fingerprint(schema_paths(records.schema)))
+    paths = set(schema_paths(records.schema))
+    layout = next((layout for mark, layout in BY_FINGERPRINT.items()
+                   if fingerprint([*paths.intersection(layout.paths)]) == mark), None)
     if layout is None:
-        raise ValueError(f"no chat layout has the fields {schema_paths(records.schema)}")
+        raise ValueError(f"no chat layout has the fields {sorted(paths)}")
     if layout.order:
         said = F.struct(F.col(layout.order).alias("at"),
                         turn(F.col(layout.role), F.col(layout.text)).alias("turn"))
         return records.groupBy(key).agg(
             F.array_sort(F.collect_list(said))["turn"].cast(TURNS).alias("turns"))
+    turns = field_turns(layout, F.col)
     if layout.turns:
-        turns = F.transform(layout.turns, lambda t: turn(t[layout.role], t[layout.text]))
-    else:
-        turns = field_turns(layout, F.col)
-    return records.select(key, F.coalesce(turns.cast(TURNS), F.array().cast(TURNS)).alias("turns"))
+        listed = F.transform(layout.turns, lambda t: turn(t[layout.role], t[layout.text])).cast(TURNS)
+        turns = F.concat(turns, F.coalesce(listed, F.array().cast(TURNS)))
+    return records.select(key, turns.alias("turns"))
 
 
 def json_turns(records: DataFrame, key: str, column: str) -> DataFrame:
@@ -125,18 +138,17 @@ def json_turns(records: DataFrame, key: str, column: str) -> DataFrame:
     null, not a JSON object or of no known layout, so that none goes missing unnoticed.
     """
     record, turns = F.col(column), F.lit(None).cast(TURNS)
-    for mark, layout in BY_FINGERPRINT.items():
+    for mark, layout in reversed(BY_FINGERPRINT.items()):  # the last one to match wins
         if layout.order:
             continue
+        found = field_turns(layout, lambda name: F.get_json_object(record, f"$.{name}"))
         if layout.turns:
             each = f"array<struct<`{layout.role}` string, `{layout.text}` string>>"
             listed = F.from_json(F.get_json_object(record, f"$.{layout.turns}"), each)
-            found = F.transform(listed, lambda t: turn(t[layout.role], t[layout.text]))
-        else:
-            found = field_turns(layout, lambda name: F.get_json_object(record, f"$.{name}"))
-        turns = F.when(F.col("mark") == mark, found.cast(TURNS)).otherwise(turns)
-    return (records.withColumn("mark", json_fingerprint(record))
-            .select(key, turns.alias("turns")))
+            listed = F.transform(listed, lambda t: turn(t[layout.role], t[layout.text]))
+            found = F.concat(found, listed.cast(TURNS))
+        turns = F.when(json_fingerprint(F.col("_paths"), layout) == mark, found).otherwise(turns)
+    return records.withColumn("_paths", json_paths(record)).select(key, turns.alias("turns"))
 
 
 def escape(text: Column) -> Column:

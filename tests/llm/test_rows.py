@@ -137,3 +137,16 @@ def test_short_benchmark_items_are_found_inside_documents(spark, make_docs):
                                   "item_id int, text string")
     found = {(row.doc_id, row.item_id, row.first_word) for row in benchmark_leaks(docs, items).collect()}
     assert found == {(1, 1, 2), (1, 2, 6), (1, 3, 1), (2, 1, 0)}
+
+
+def test_other_fields_dont_hide_a_layout(spark):
+    """Made-up records and a turn table with fields that also occur in other layouts."""
+    records = ['{"messages": [{"role": "user", "content": "a"}], "system": "s", "prompt": "x"}',
+               '{"instruction": "i", "input": "n", "output": "o", "system": "s", "id": 1}',
+               '{"prompt": "p", "response": "r", "input": "unused"}', '{"system": "s"}', '{"prompt": "p"}']
+    frame = spark.createDataFrame(list(enumerate(records)), "key int, record string")
+    found = {row.key: row.turns and [tuple(turn) for turn in row.turns] for row in chat.json_turns(frame, "key", "record").collect()}
+    assert found == {0: [("system", "s"), ("user", "a")], 3: None, 4: None, 2: [("user", "p"), ("assistant", "r")],
+                     1: [("system", "s"), ("user", "i"), ("user", "n"), ("assistant", "o")]}
+    table = spark.createDataFrame([(1, 0, "user", "hi", "x")], "conv_id int, turn int, role string, text string, system string")
+    assert [tuple(turn) for turn in chat.table_turns(table, "conv_id").first().turns] == [("user", "hi")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import tempfile
 
 from likelens.plans import social
@@ -70,8 +71,12 @@ def test_alerts_follow_late_likes(spark):
 
 def test_hourly_windows(spark):
     state, everything = run_twice(spark, streams.hourly_windows_stream)
-    got = {r.window_start: r.n_likes for r in streams.hourly_windows(spark, state).collect()}
-    assert sum(got.values()) == everything.where("liked_at IS NOT NULL").select("id").distinct().count()
+    likes = {(r.id, r.post_id, r.liked_at) for r in everything.where("liked_at IS NOT NULL").collect()}
+    hours = {at.replace(minute=0, second=0, microsecond=0) for *_, at in likes}
+    want = {hour: (len(here), len({post for _, post, _ in here})) for hour in hours
+            if (here := [like for like in likes if hour <= like[2] < hour + dt.timedelta(hours=1)])}
+    got = {r.window_start: (r.n_likes, r.n_posts) for r in streams.hourly_windows(spark, state).collect()}
+    assert len(want) > 3 and got == want
 
 
 def test_word_count_stream(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from likelens.functions.ids import unpacked_id, with_packed_ids
 from likelens.functions.time import MICROS_PER_DAY, utc_day
 from likelens.operators.engagement import spikes
 from likelens.operators.skew import split_hot_join
@@ -93,9 +94,10 @@ def post_like_retention(posts: DataFrame, likes: DataFrame, days: int = 7) -> Da
     was liked then; in that case the first instant after that run of likes does.  So no like is paired
     with others, however many a user gives.
     """
+    likes = with_packed_ids(likes)
     known = likes.where(F.col("user_id").isNotNull() & F.col("liked_at").isNotNull()).select(
         "post_id", F.col("user_id").alias("liker"), F.unix_micros("liked_at").alias("at"))
-    authors = posts.select("id", "user_id").distinct()
+    authors = with_packed_ids(posts.select("id", "user_id")).distinct()
     liked = split_hot_join(known, authors, "post_id", "id", counted=likes)
     order = Window.partitionBy("liker", "user_id").orderBy(F.desc("at"))
     only = F.when(F.min("post_id") == F.max("post_id"), F.min("post_id")).alias("only")
@@ -112,7 +114,8 @@ def post_like_retention(posts: DataFrame, likes: DataFrame, days: int = 7) -> Da
     returns = F.count(F.when(back - F.col("at") <= days * MICROS_PER_DAY, 1))
     return (starts.join(instants, ["liker", "user_id", "at"]).groupBy("post_id", "user_id")
             .agg(F.count(F.lit(1)).alias("likers"), returns.alias("returning_likers"))
-            .withColumn("retention", F.col("returning_likers") / F.col("likers")))
+            .withColumns({"post_id": unpacked_id("post_id"), "user_id": unpacked_id("user_id"),
+                          "retention": F.col("returning_likers") / F.col("likers")}))
 
 
 POST_LIKE_RETENTION_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from likelens.functions.ids import unpacked_id, with_packed_ids
 from likelens.functions.text import explode_tokens, tokens
 from likelens.operators.dedupe import distinct_by_id
 from likelens.operators.ranking import top_k
@@ -23,7 +24,9 @@ def post_search_index(posts: DataFrame) -> DataFrame:
 
     Posts are taken once per id; those without words are not in the index and don't count.
     """
-    words = explode_tokens(distinct_by_id(posts, "content"), "content", keep=["id"])
+    # All of a post's words stay where the post is until they meet other posts' words.
+    texts = distinct_by_id(with_packed_ids(posts.select("id", "content")).repartition("id"), "content")
+    words = explode_tokens(texts, "content", keep=["id"])
     found = words.groupBy("word", F.col("id").alias("post_id")).agg(F.count(F.lit(1)).alias("occurrences"))
     lengths = found.groupBy("post_id").agg(F.sum("occurrences").alias("length"))
     total = lengths.agg(F.count(F.lit(1)).alias("n_posts"), F.avg("length").alias("mean_length"))
@@ -33,7 +36,7 @@ def post_search_index(posts: DataFrame) -> DataFrame:
     rarity = F.log(1 + (F.col("n_posts") - F.col("n") + 0.5) / (F.col("n") + 0.5))
     norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.col("mean_length"))
     weight = rarity * (SATURATION + 1) * F.col("occurrences") / (F.col("occurrences") + norm)
-    return rows.select("word", "post_id", "occurrences", weight.alias("relevance"))
+    return rows.select("word", unpacked_id("post_id").alias("post_id"), "occurrences", weight.alias("relevance"))
 
 
 def save_index(index: DataFrame, name: str = "post_search_index", buckets: int = BUCKETS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -50,3 +51,9 @@ def test_search_reads_the_files_of_its_word_only(spark, index, capsys):
     assert "SelectedBucketsCount: 1 out of 8" in capsys.readouterr().out
     assert {row.post_id for row in search_posts(index, "dog mat").collect()} == {"f", "a"}
     assert search_posts(index, "unheard-of").count() == 0
+
+
+def test_words_are_counted_where_their_post_is(spark):
+    posts = spark.createDataFrame([("p1", "a b a")], "id string, content string")
+    plan = post_search_index(posts)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(word#\d+, (post_)?id#", plan)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from likelens.functions.ids import unpacked_id, with_packed_ids
 from likelens.operators.engagement import likes_per_post_and_user
 from likelens.operators.graph import connected_components, weighted_pagerank
 from likelens.operators.dedupe import distinct_by_id
+from likelens.session import stored
 from likelens.sources.tables import read_table
 
 
@@ -43,12 +45,12 @@ def user_influence_rank(posts: DataFrame, likes: DataFrame, damping: float = 0.8
 
     Nodes are the likers and authors of likes on existing posts; self-likes add a node but no edge.
     """
-    weights = liker_author_weights(posts, likes)
+    weights = stored(liker_author_weights(with_packed_ids(posts), with_packed_ids(likes)), "liker-author-weights")
     nodes = (weights.select(F.col("src").alias("node"))
              .unionByName(weights.select(F.col("dst").alias("node"))))
     edges = weights.where(F.col("src") != F.col("dst"))
     ranks = weighted_pagerank(edges, nodes, damping)
-    return ranks.select(F.col("node").alias("user_id"), "score")
+    return ranks.select(unpacked_id("node").alias("user_id"), "score")
 
 
 def liker_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:

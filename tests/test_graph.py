@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from likelens.operators.graph import connected_components, reachable, weighted_pagerank
+from likelens.operators.graph import _by_source, connected_components, reachable, weighted_pagerank
 from likelens.plans import graph
 from tests.builders import likes_df, posts_df, ts
 
@@ -53,3 +53,12 @@ def test_communities_from_likes(spark):
                              ("l5", "p2", None, ts(2024, 1, 2))])
     got = {(r.user_id, r.component, r.component_size) for r in graph.liker_communities(posts, likes).collect()}
     assert got == {("u1", "u1", 2), ("u2", "u1", 2), ("u3", "u3", 2), ("u4", "u3", 2)}
+
+
+def test_rounds_move_only_the_nodes(spark):
+    with _by_source(edges_df(spark, [("a", "b"), ("b", "c")])) as edges:
+        nodes = spark.createDataFrame([("a",)], "node string").hint("merge")
+        joined = edges.join(nodes, edges["src"] == nodes["node"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert [r.dst for r in joined.collect()] == ["b"]

@@ -5,8 +5,11 @@ Every id, name and address is made up for the tests.
 
 from __future__ import annotations
 
+import glob
+
 from likelens.plans import validation
 from likelens.plans.users import merge_user_updates
+from likelens.session import checkpoint_root
 from tests.builders import likes_df, posts_df, ts, uid, users_df
 
 
@@ -43,3 +46,15 @@ def test_load_appends_once_across_reruns(spark):
     assert spark.table("load_test.post_likes").count() == 1
     quarantined = {(r.table_name, r.id) for r in spark.table("load_test.social_quarantine").collect()}
     assert quarantined == {("users", uid(2)), ("posts", uid(2, "p"))}
+
+
+def test_first_load_writes_its_rows_only_once(spark):
+    users = users_df(spark, [(uid(1), "A", "a@x", "", "active")])
+    posts = posts_df(spark, [(uid(1, "p"), uid(1), "text", ts(2024, 1, 1))])
+    likes = likes_df(spark, [(uid(1, "l"), uid(1, "p"), uid(1), ts(2024, 1, 2))])
+    checkpoint_root(spark)
+    checkpoints = f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/rdd-*"
+    before = glob.glob(checkpoints)
+    spark.sql("CREATE DATABASE load_once")
+    assert validation.load_social_tables(users, posts, likes, database="load_once").where("accepted").count() == 3
+    assert glob.glob(checkpoints) == before

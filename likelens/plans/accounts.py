@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likelens.functions.text import strip_text
+from likelens.operators.ranking import with_position
 from likelens.sources.tables import read_table
 
 
@@ -25,16 +26,19 @@ def similar_texts(texts: DataFrame, edits: int) -> DataFrame:
     """All pairs ``a < b`` of different ``text`` values at most ``edits`` edits apart, with ``distance``.
 
     Two such texts become equal when at most ``edits`` characters are left out of each.  So each text
-    is filed under everything it becomes that way, and only texts found together are compared.
+    is filed under everything it becomes that way, and only texts found together are compared.  These
+    are hundreds of entries for a text, so they hold its number only, and are joined by sorting: Spark
+    takes them for as small as the texts and would send them all through the driver.
     """
+    numbered = with_position(texts.select("text"), [F.asc("text")], "number")
     variants = F.array(F.col("text"))
     for _ in range(edits):
         variants = _with_letter_left_out(variants)
-    filed = texts.select("text", F.explode(F.transform(variants, lambda text: F.xxhash64(text))).alias("variant"))
-    shared = filed.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    one = filed.join(shared, "variant")
-    met = one.toDF("variant", "a").join(one.toDF("variant", "b"), "variant").where("a < b").select("a", "b").distinct()
-    return met.withColumn("distance", F.levenshtein("a", "b", edits)).where("distance >= 0")
+    filed = numbered.select("number", F.explode(F.transform(variants, lambda text: F.xxhash64(text))).alias("variant"))
+    met = filed.toDF("a_number", "variant").hint("merge").join(filed.toDF("b_number", "variant"), "variant").where(
+        "a_number < b_number").select("a_number", "b_number").distinct()
+    return met.join(numbered.toDF("a", "a_number"), "a_number").join(numbered.toDF("b", "b_number"), "b_number").select(
+        "a", "b", F.levenshtein("a", "b", edits).alias("distance")).where("distance >= 0")
 
 
 def duplicate_accounts(users: DataFrame, edits: int = 2) -> DataFrame:

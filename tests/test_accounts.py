@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from likelens.plans.accounts import duplicate_accounts
+from likelens.plans.accounts import duplicate_accounts, similar_texts
 from tests.builders import users_df
 
 
@@ -42,3 +42,11 @@ def test_equals_comparing_all_pairs(spark):
              for row in duplicate_accounts(users_df(spark, rows)).collect()}
     assert len(want) > 100 and ("w1", "w2") in want
     assert found == want
+
+
+def test_what_texts_become_is_not_broadcast(spark, tmp_path):
+    """The entries under which texts are filed outnumber the texts by hundreds, however small the table is."""
+    spark.createDataFrame([(f"user{i}@mail.example",) for i in range(50)], "text string").write.parquet(f"{tmp_path}/texts")
+    plan = similar_texts(spark.read.parquet(f"{tmp_path}/texts"), 2)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "variant" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

@@ -50,9 +50,10 @@ class UniqueLikeLog:
         the same rows, because earlier micro-batches are the only ones it is checked against.
         """
         key = str(batch_id)
-        rows = batch.select(*LIKE_COLUMNS).distinct().withColumn(
-            "day", F.coalesce(utc_day("liked_at").cast("string"), F.lit("none")))
-        days = [r.day for r in rows.select("day").distinct().collect()]
+        dated = batch.select(*LIKE_COLUMNS, F.coalesce(utc_day("liked_at").cast("string"), F.lit("none")).alias("day"))
+        days = [r.day for r in dated.select("day").distinct().collect()]
+        # Dealt out by id, rows are in place for both finding copies and the look-up of earlier ids.
+        rows = dated.repartition("id").distinct()
         earlier = sorted(self.ledger.done() - {key})
         if days and earlier:
             seen = (self.spark.read.schema(_LOG_SCHEMA).option("basePath", self.path).parquet(self.path)
@@ -91,10 +92,11 @@ def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
 
 # --------------------------------------------------------------------------- exactly-once copy
 
-def dedupe_stream(spark: SparkSession, source: str, state: str, once: bool = True) -> StreamingQuery:
+def dedupe_stream(spark: SparkSession, source: str, state: str, once: bool = True,
+                  files_per_batch: int = 1) -> StreamingQuery:
     """Append every like id exactly once to the sink under ``state``, across restarts too."""
     log = UniqueLikeLog(spark, f"{state}/unique_likes")
-    query = _start(like_stream(spark, source), lambda b, i: log.add(b, i), f"{state}/checkpoint",
+    query = _start(like_stream(spark, source, files_per_batch), lambda b, i: log.add(b, i), f"{state}/checkpoint",
                    "dedupe_likes", once)
     return _run(query, once)
 
@@ -108,7 +110,8 @@ def deduped_likes(spark: SparkSession, state: str) -> DataFrame:
 _DAILY = "post_id string, like_date date, daily_likes long"
 
 
-def daily_counts_stream(spark: SparkSession, source: str, state: str, once: bool = True) -> StreamingQuery:
+def daily_counts_stream(spark: SparkSession, source: str, state: str, once: bool = True,
+                        files_per_batch: int = 1) -> StreamingQuery:
     """Keep per-post daily like counts current: each micro-batch adds its new likes' counts."""
     log = DeltaLog(spark, f"{state}/daily", _DAILY)
     unique = UniqueLikeLog(spark, f"{state}/unique_likes")
@@ -120,7 +123,7 @@ def daily_counts_stream(spark: SparkSession, source: str, state: str, once: bool
                  .agg(F.count(F.lit(1)).alias("daily_likes")))
         log.write(delta, batch_id)
 
-    return _run(_start(like_stream(spark, source), handle, f"{state}/checkpoint",
+    return _run(_start(like_stream(spark, source, files_per_batch), handle, f"{state}/checkpoint",
                        "daily_likes", once), once)
 
 
@@ -135,7 +138,8 @@ def daily_counts(spark: SparkSession, state: str) -> DataFrame:
 _HOURLY = "window_start timestamp, post_id string, n long"
 
 
-def hourly_windows_stream(spark: SparkSession, source: str, state: str, once: bool = True) -> StreamingQuery:
+def hourly_windows_stream(spark: SparkSession, source: str, state: str, once: bool = True,
+                          files_per_batch: int = 1) -> StreamingQuery:
     """Count likes in tumbling event-time hours; late rows update their own window."""
     log = DeltaLog(spark, f"{state}/hourly", _HOURLY)
     unique = UniqueLikeLog(spark, f"{state}/unique_likes")
@@ -146,7 +150,7 @@ def hourly_windows_stream(spark: SparkSession, source: str, state: str, once: bo
                  .agg(F.count(F.lit(1)).alias("n")))
         log.write(delta, batch_id)
 
-    return _run(_start(like_stream(spark, source), handle, f"{state}/checkpoint",
+    return _run(_start(like_stream(spark, source, files_per_batch), handle, f"{state}/checkpoint",
                        "hourly_windows", once), once)
 
 
@@ -173,7 +177,8 @@ def _merge_totals(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
                                        F.max("last_liked_at").alias("last_liked_at"))
 
 
-def like_totals_stream(spark: SparkSession, source: str, state: str, once: bool = True) -> StreamingQuery:
+def like_totals_stream(spark: SparkSession, source: str, state: str, once: bool = True,
+                       files_per_batch: int = 1) -> StreamingQuery:
     """Keep a running total and latest like time per post, one snapshot per micro-batch."""
     table = SnapshotTable(spark, f"{state}/totals", _TOTALS, _merge_totals)
     unique = UniqueLikeLog(spark, f"{state}/unique_likes")
@@ -181,7 +186,7 @@ def like_totals_stream(spark: SparkSession, source: str, state: str, once: bool
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(unique.add(batch, batch_id), batch_id)
 
-    return _run(_start(like_stream(spark, source), handle, f"{state}/checkpoint",
+    return _run(_start(like_stream(spark, source, files_per_batch), handle, f"{state}/checkpoint",
                        "like_totals", once), once)
 
 
@@ -202,7 +207,7 @@ _ALERTS = ("post_id string, like_date date, daily_likes long, moving_avg double,
 
 
 def viral_alerts_stream(spark: SparkSession, source: str, state: str, window_rows: int = 3,
-                        threshold: float = 2.0, once: bool = True) -> StreamingQuery:
+                        threshold: float = 2.0, once: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Emit the current spike rows of every post a micro-batch touched.
 
     Daily counts of the new unique likes are kept as a change log; after each micro-batch the
@@ -229,7 +234,7 @@ def viral_alerts_stream(spark: SparkSession, source: str, state: str, window_row
         alerts.write(scored, batch_id)
         touched_log.write(touched, batch_id)
 
-    return _run(_start(like_stream(spark, source), handle, f"{state}/checkpoint",
+    return _run(_start(like_stream(spark, source, files_per_batch), handle, f"{state}/checkpoint",
                        "viral_alerts", once), once)
 
 

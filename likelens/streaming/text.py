@@ -18,14 +18,15 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
             .withColumnRenamed("value", "text"))
 
 
-def word_count_stream(spark: SparkSession, source: str, state: str, once: bool = True) -> StreamingQuery:
+def word_count_stream(spark: SparkSession, source: str, state: str, once: bool = True,
+                      files_per_batch: int = 1) -> StreamingQuery:
     """Keep word frequencies current; every line counts, repeated lines included."""
     log = DeltaLog(spark, f"{state}/words", _WORDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(explode_tokens(batch).groupBy("word").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
-    writer = (line_stream(spark, source).writeStream.foreachBatch(handle)
+    writer = (line_stream(spark, source, files_per_batch).writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{state}/checkpoint").queryName("word_count"))
     query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")).start()
     if once:

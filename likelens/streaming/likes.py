@@ -3,30 +3,32 @@ and an exactly-once copy of the stream.
 
 The likes stream is read from a folder of parquet files in arrival order.  Re-delivered copies
 (identical rows with the same id) are removed exactly, however late they arrive: every
-micro-batch is checked against a log of the unique likes seen so far, partitioned by micro-batch
-and by the UTC day of ``liked_at``.  A copy carries the same timestamp as the original, so only
-the days present in the micro-batch are read -- a late like costs a lookup in its own day, and is
-never dropped the way rows behind an event-time watermark are.
+micro-batch is checked against a log of the unique likes seen so far, one folder for each
+micro-batch.  A copy carries the same timestamp as the original, so only ids of the days present in
+the micro-batch are compared -- a late like costs a lookup in its own day, and is never dropped the
+way rows behind an event-time watermark are.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from likelens.functions.time import utc_day
-from likelens.operators.batches import BatchLedger
+from likelens.operators.batches import BatchLedger, write_partition
 from likelens.operators.engagement import filter_spikes, with_moving_average, with_spike_ratio
 from likelens.operators.ranking import top_k
 from likelens.sources.tables import POST_LIKES
 from likelens.streaming.sinks import DeltaLog, SnapshotTable
 
 LIKE_COLUMNS = ["id", "post_id", "user_id", "liked_at"]
-_LOG_SCHEMA = "id string, post_id string, user_id string, liked_at timestamp, batch_id string, day string"
+#: What counting needs of a like.
+COUNTED_COLUMNS = ["id", "post_id", "liked_at"]
 
 
 def like_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,11 +38,12 @@ def like_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
 
 
 class UniqueLikeLog:
-    """Every like id seen so far, once, stored under ``path/batch_id=<n>/day=<UTC day>``."""
+    """Every like id seen so far, once, with the wanted columns, stored under ``path/batch_id=<n>``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, columns: list[str] = COUNTED_COLUMNS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = T.StructType([POST_LIKES[name] for name in columns])
         self.ledger = BatchLedger(spark, f"{self.path}_batches")
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -50,30 +53,40 @@ class UniqueLikeLog:
         the same rows, because earlier micro-batches are the only ones it is checked against.
         """
         key = str(batch_id)
-        dated = batch.select(*LIKE_COLUMNS, F.coalesce(utc_day("liked_at").cast("string"), F.lit("none")).alias("day"))
-        days = [r.day for r in dated.select("day").distinct().collect()]
-        # Dealt out by id, rows are in place for both finding copies and the look-up of earlier ids.
-        rows = dated.repartition("id").distinct()
+        rows = batch.select(*self.schema.names)
         earlier = sorted(self.ledger.done() - {key})
-        if days and earlier:
-            seen = (self.spark.read.schema(_LOG_SCHEMA).option("basePath", self.path).parquet(self.path)
-                    .where(F.col("batch_id").isin(earlier) & F.col("day").isin(days)).select("id"))
-            rows = rows.join(seen, "id", "left_anti")
-        target = f"{self.path}/batch_id={key}"
-        rows.write.mode("overwrite").partitionBy("day").parquet(target)
+        # Dealt out by id, rows are in place for both finding copies and the look-up of earlier ids.
+        fresh = rows.repartition("id").distinct()
+        if earlier:
+            seen = self._logged(earlier).where(self._same_days(rows)).select("id")
+            fresh = fresh.join(seen, "id", "left_anti")
+        write_partition(fresh.withColumn("batch_id", F.lit(key)), self.path, "batch_id", key)
         self.ledger.record(key)
-        try:
-            return self.spark.read.schema(POST_LIKES).parquet(target).select(*LIKE_COLUMNS)
-        except AnalysisException:
-            return self.spark.createDataFrame([], POST_LIKES)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={key}")
 
     def rows(self) -> DataFrame:
         """All unique likes recorded so far."""
         done = sorted(self.ledger.done())
-        if not done:
-            return self.spark.createDataFrame([], POST_LIKES)
-        logged = self.spark.read.schema(_LOG_SCHEMA).option("basePath", self.path).parquet(self.path)
-        return logged.where(F.col("batch_id").isin(done)).select(*LIKE_COLUMNS)
+        return self._logged(done) if done else self.spark.createDataFrame([], self.schema)
+
+    def _logged(self, batches: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/batch_id={key}" for key in batches])
+
+    @staticmethod
+    def _same_days(rows: DataFrame) -> Column:
+        """True for likes of the UTC days that ``rows`` have, where copies of these can be.
+
+        The range of the days comes first: by it, whole files are left unread.
+        """
+        days = [day for day, in rows.select(utc_day("liked_at")).distinct().collect()]
+        dated = sorted(day for day in days if day is not None)
+        same = F.col("liked_at").isNull() if None in days else F.lit(False)
+        if dated:
+            first, end = (dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+                          for day in (dated[0], dated[-1] + dt.timedelta(days=1)))
+            same |= (F.col("liked_at") >= F.lit(first)) & (F.col("liked_at") < F.lit(end)) \
+                & utc_day("liked_at").isin(dated)
+        return same
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -95,14 +108,14 @@ def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
 def dedupe_stream(spark: SparkSession, source: str, state: str, once: bool = True,
                   files_per_batch: int = 1) -> StreamingQuery:
     """Append every like id exactly once to the sink under ``state``, across restarts too."""
-    log = UniqueLikeLog(spark, f"{state}/unique_likes")
+    log = UniqueLikeLog(spark, f"{state}/unique_likes", LIKE_COLUMNS)
     query = _start(like_stream(spark, source, files_per_batch), lambda b, i: log.add(b, i), f"{state}/checkpoint",
                    "dedupe_likes", once)
     return _run(query, once)
 
 
 def deduped_likes(spark: SparkSession, state: str) -> DataFrame:
-    return UniqueLikeLog(spark, f"{state}/unique_likes").rows()
+    return UniqueLikeLog(spark, f"{state}/unique_likes", LIKE_COLUMNS).rows()
 
 
 # --------------------------------------------------------------------------- daily counts

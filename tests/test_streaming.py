@@ -43,6 +43,15 @@ def tuples(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def test_unique_likes_of_many_days_share_files(spark):
+    """A micro-batch is stored in as many files as it has tasks, however many days its likes have."""
+    log = streams.UniqueLikeLog(spark, f"{tempfile.mkdtemp(prefix='likelens-log-')}/unique_likes")
+    likes = likes_df(spark, daily_series(spark, "p1", [1] * 28))
+    stored = log.add(likes, 0)
+    assert stored.count() == 28 and len(stored.inputFiles()) <= 8
+    assert log.add(likes, 1).count() == 0 and log.add(likes, 0).count() == 28
+
+
 def test_daily_counts(spark):
     state, everything = run_twice(spark, streams.daily_counts_stream)
     cols = ("post_id", "like_date", "daily_likes")

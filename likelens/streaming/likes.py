@@ -12,7 +12,10 @@ way rows behind an event-time watermark are.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from likelens.functions.time import utc_day
-from likelens.operators.batches import BatchLedger, write_partition
+from likelens.operators.batches import BatchLedger
 from likelens.operators.engagement import filter_spikes, with_moving_average, with_spike_ratio
 from likelens.operators.ranking import top_k
 from likelens.sources.tables import POST_LIKES
@@ -38,7 +41,11 @@ def like_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
 
 
 class UniqueLikeLog:
-    """Every like id seen so far, once, with the wanted columns, stored under ``path/batch_id=<n>``."""
+    """Every like id seen so far, once, with the wanted columns, stored under ``path/batch_id=<n>``.
+
+    All micro-batches are stored in the same buckets by id, so that looking up earlier ids reads the
+    log in place: only the new likes are shuffled, however long the log has grown.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: list[str] = COUNTED_COLUMNS):
         self.spark = spark
@@ -46,6 +53,14 @@ class UniqueLikeLog:
         self.schema = T.StructType([POST_LIKES[name] for name in columns])
         self.ledger = BatchLedger(spark, f"{self.path}_batches")
 
+    @cached_property
+    def buckets(self) -> int:
+        """How many buckets the log has: as many as the session that began it had shuffle partitions."""
+        known = BatchLedger(self.spark, f"{self.path}_buckets")
+        if not known.done():
+            known.record(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return int(known.done().pop())
+
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the micro-batch's likes not seen before and return them.
 
@@ -55,14 +70,41 @@ class UniqueLikeLog:
         key = str(batch_id)
         rows = batch.select(*self.schema.names)
         earlier = sorted(self.ledger.done() - {key})
-        # Dealt out by id, rows are in place for both finding copies and the look-up of earlier ids.
-        fresh = rows.repartition("id").distinct()
-        if earlier:
-            seen = self._logged(earlier).where(self._same_days(rows)).select("id")
-            fresh = fresh.join(seen, "id", "left_anti")
-        write_partition(fresh.withColumn("batch_id", F.lit(key)), self.path, "batch_id", key)
+        target = f"{self.path}/batch_id={key}"
+        with self._tables() as (log, added):
+            fresh = self._unseen(rows, log, earlier)
+            fresh.write.mode("overwrite").format("parquet").bucketBy(self.buckets, "id") \
+                .option("path", target).saveAsTable(added)
         self.ledger.record(key)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={key}")
+        return self.spark.read.schema(self.schema).parquet(target)
+
+    def _unseen(self, rows: DataFrame, log: str, earlier: list[str]) -> DataFrame:
+        """The distinct ``rows`` whose ids the ``earlier`` micro-batches lack; ``log`` names a table to make."""
+        fresh = rows.repartition(self.buckets, "id").distinct()
+        if not earlier:
+            return fresh
+        self.spark.sql(f"CREATE TABLE {log} ({self.schema.toDDL()}, batch_id STRING) USING parquet "
+                       f"PARTITIONED BY (batch_id) CLUSTERED BY (id) INTO {self.buckets} BUCKETS "
+                       f"LOCATION '{self.path}'")
+        self.spark.catalog.recoverPartitions(log)
+        seen = self.spark.table(log).where(F.col("batch_id").isin(earlier) & self._same_days(rows))
+        # With the new likes on its right, the join keeps these in memory and not the log.
+        found = seen.select(F.col("id").alias("seen_id")).join(
+            fresh.hint("shuffle_hash"), F.col("seen_id") == F.col("id"), "right_outer")
+        return found.where(F.col("seen_id").isNull()).drop("seen_id")
+
+    @contextmanager
+    def _tables(self) -> Iterator[tuple[str, str]]:
+        """Names for two tables over the log's files, which the catalog forgets afterwards.
+
+        Spark keeps track of buckets for tables of the catalog only.
+        """
+        names = tuple(f"{name}_{uuid.uuid4().hex}" for name in ("unique_likes", "added_likes"))
+        try:
+            yield names
+        finally:
+            for name in names:  # the files stay, as the tables have a location of their own
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def rows(self) -> DataFrame:
         """All unique likes recorded so far."""

@@ -52,6 +52,24 @@ def test_unique_likes_of_many_days_share_files(spark):
     assert log.add(likes, 1).count() == 0 and log.add(likes, 0).count() == 28
 
 
+def test_looking_up_earlier_ids_leaves_the_log_in_place(spark):
+    """Only the new likes are shuffled; likes without an id are never taken for copies of one another."""
+    log = streams.UniqueLikeLog(spark, f"{tempfile.mkdtemp(prefix='likelens-log-')}/unique_likes")
+    likes = likes_df(spark, [*daily_series(spark, "p1", [3, 4]), (None, "p1", "u1", ts(2024, 1, 2))])
+    log.add(likes, 0)
+    with log._tables() as (table, _):
+        plan = log._unseen(likes.select("id", "post_id", "liked_at"), table, ["0"]) \
+            ._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    spark.conf.set("spark.sql.shuffle.partitions", "5")  # the log keeps the buckets that it began with
+    try:
+        again = streams.UniqueLikeLog(spark, log.path)
+        assert [row.id for row in again.add(likes, 1).collect()] == [None]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert log.rows().count() == 9 and not spark.catalog.listTables()
+
+
 def test_daily_counts(spark):
     state, everything = run_twice(spark, streams.daily_counts_stream)
     cols = ("post_id", "like_date", "daily_likes")

@@ -8,12 +8,12 @@ shards, so a task that is lost and repeated leaves no second copy.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,9 @@ END_ID = 1
 SHARD_TOKENS = 1 << 21
 SHARD = "part int, shard int, doc_ids array<bigint>, doc_tokens array<bigint>, content binary"
 #: Western European letters, which any tokenizer keeps together, and at most one mark.
-LETTERS_AND_MARK = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+LETTERS_AND_MARK = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+#: Text bytes encoded at a time: each word is looked up once in them, however often it occurs.
+ENCODED_BYTES = 1 << 23
 
 
 class Encoder:
@@ -42,40 +44,63 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.parts = WordCache(self.encode_part)
-        self.words = WordCache(self.encode_word)
-
-    def encode_part(self, part: str) -> bytes:
-        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def encode_word(self, word: str) -> bytes:
-        """A plain word and the full stop or comma behind it are encoded apart and without case."""
-        plain = LETTERS_AND_MARK.fullmatch(word)
-        if plain is None:
-            return self.encode_part(word)
-        letters, mark = plain.groups()
-        return self.parts[letters.lower()] + (self.parts[mark] if mark else b"")
-
-    def learn(self, words: set[str]) -> None:
-        """Encode the letters of all new words in one go, which takes half the time."""
-        plain = [(word, *found.groups()) for word in words
-                 if word not in self.words and word not in self.words.old
-                 and (found := LETTERS_AND_MARK.fullmatch(word))]
-        parts = list({letters.lower() for _, letters, _ in plain})
-        joined = self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0]
-        ids = np.array(joined.ids, np.uint32)
-        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
-        if len(ends) == len(parts):  # else the tokenizer marks words otherwise: one by one, then
-            content, marks = ids.tobytes(), {mark: self.parts[mark] if mark else b"" for mark in ("", ".", ",")}
-            known = {part: content[start:end] for part, start, end in zip(parts, [0, *ends], ends)}
-            self.words.put_all({word: known[letters.lower()] + marks[mark] for word, letters, mark in plain})
+        self.plain = WordCache(lambda word: self.encode_each([word])[word])
+        self.other = WordCache(lambda word: self.encode_each([word])[word])
 
+    def encode_each(self, words: list[str]) -> dict[str, bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {word: np.array(encoded.ids, np.uint32).tobytes() for word, encoded in zip(words, found)}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.learn({word for words in split for word in words})
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+    def encode_plain(self, words: list[str]) -> dict[str, bytes]:
+        """Encode distinct words of letters in one go, which takes half the time."""
+        joined = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, np.uint32)
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+        if len(ends) != len(words):  # the tokenizer marks words otherwise
+            return self.encode_each(words)
+        content = ids.tobytes()
+        return {word: content[start:end] for word, start, end in zip(words, [0, *ends], ends)}
+
+    @staticmethod
+    def look_up(words: list[str], cache: WordCache,
+                encode: Callable[[list[str]], dict[str, bytes]]) -> list[bytes]:
+        """The ids of distinct words, encoding together those that the cache lacks."""
+        absent = [word for word in words if word not in cache]
+        found = {word: cache.old[word] for word in absent if word in cache.old}
+        found |= encode([word for word in absent if word not in found])
+        ids = [found[word] if word in found else cache[word] for word in words]
+        cache.put_all(found)
+        return ids
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers.
+
+        A plain word and the full stop or comma behind it are encoded apart and without case.
+        """
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        is_plain = pc.match_substring_regex(words, LETTERS_AND_MARK)
+        plain = pc.utf8_rtrim(pc.utf8_lower(words.filter(is_plain)), ".,").dictionary_encode()
+        other = words.filter(pc.invert(is_plain)).to_pylist()
+        # Each word is two entries of one list: itself, and its mark or nothing.
+        entries = [b"", *self.look_up([".", ","], self.other, self.encode_each),
+                   *self.look_up(plain.dictionary.to_pylist(), self.plain, self.encode_plain),
+                   *self.look_up(other, self.other, self.encode_each)]
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        pairs = np.zeros((len(words), 2), np.int64)
+        pairs[is_plain, 0] = 3 + plain.indices.to_numpy()
+        pairs[~is_plain, 0] = len(entries) - len(other) + np.arange(len(other))
+        for entry, mark in enumerate(".,", 1):
+            pairs[is_plain & pc.ends_with(words, mark).to_numpy(zero_copy_only=False), 1] = entry
+        sizes = np.array([len(entry) // 4 for entry in entries])
+        starts = np.cumsum(sizes) - sizes
+        used = pairs[coded.indices.to_numpy()].ravel()
+        ends = np.concatenate([[0], np.cumsum(sizes[used])])
+        places = np.arange(ends[-1]) + np.repeat(starts[used] - ends[:-1], sizes[used])
+        ids = np.frombuffer(b"".join(entries), np.uint32)[places]
+        bounds = ends[2 * (split.offsets.to_numpy() - split.offsets[0].as_py())]
+        return [ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
 
 
 def pack_shards(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
@@ -95,8 +120,8 @@ def pack_shards(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[
             pa.array([[len(x) // 4 for x in encoded]], pa.list_(pa.int64())),
             pa.array([content], pa.binary())], ["part", "shard", "doc_ids", "doc_tokens", "content"])
 
-    for batch in pieces(batches):
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+    for batch in pieces(batches, most=ENCODED_BYTES):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             doc_ids.append(doc_id)
             encoded.append(ids + end)
             size += len(encoded[-1]) // 4

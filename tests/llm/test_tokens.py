@@ -3,10 +3,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from likelens.llm.token_counts import prefix_token_counts
-from likelens.llm.token_shards import token_index
+from likelens.llm.token_shards import Encoder, token_index
 from likelens.llm.wavelet import WaveletMatrix
 
 # Made up: odd spacing, foreign letters, and strings that look like control tokens.
@@ -47,6 +48,22 @@ def test_shards_hold_the_library_ids_in_order(make_docs, tokenizer_dir):
     assert token_index(make_docs([]), path).count() == 0
 
 
+def test_repeated_words_are_looked_up_once(tokenizer_dir, monkeypatch):
+    """Also with a cache that holds few words, and for a part of a longer column."""
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    encoder.plain.most = encoder.other.most = 3
+    looked_up, look_up = [], encoder.look_up
+    monkeypatch.setattr(encoder, "look_up", lambda words, *rest: looked_up.extend(words) or look_up(words, *rest))
+    texts = pa.array(["left out", *TEXTS, "Word word, word. " * 500])[1:]
+    for _ in range(2):
+        looked_up.clear()
+        for text, ids in zip(texts.to_pylist(), encoder.encode(texts), strict=True):
+            want = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert np.frombuffer(ids, np.uint32).tolist() == want
+        assert looked_up.count("word") == 1
+
+
 @pytest.mark.parametrize("ids", [
     [], [5], [0] * 9, list(range(70)), [65535, 70000, 3],
     np.random.default_rng(3).integers(0, 3, 262_144), np.random.default_rng(4).integers(0, 49408, 50_000)])

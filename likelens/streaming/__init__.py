@@ -3,7 +3,7 @@
 Sources are folders that receive new files (parquet likes, plain text lines); Structured
 Streaming tracks which files each micro-batch took in its checkpoint.  Each micro-batch is handed
 to a ``foreachBatch`` sink that removes re-delivered likes exactly (against a log of unique likes
-partitioned by UTC day, so no late row is ever dropped) and writes its change to the results in a
+in buckets by id, so no late row is ever dropped) and writes its change to the results in a
 partition of its own, so a replayed micro-batch overwrites instead of duplicating and a restart
 from the checkpoint neither loses nor double counts rows.
 """

Post like retention: bring a liker's likes of an author together once

Symptom: post_like_retention shuffled about six times the size of its two tables.
Evidence: Over 0.09 GB it wrote 544 MB of shuffle data and read 613 MB. Likes were grouped by liker, author and instant, again by liker, author and post, shuffled for a window, and then joined with themselves.
Fix: Mark each liker's first like of a post before the join with posts, then shuffle the likes once by liker and author and find the next like of another post with windows over one sorting. The join of likes with themselves is gone.
Effect: at 1 GB of input CPU 930 -> 675 s, shuffle 6.59 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.44 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 474 -> 285 MB; at 6 GB of input CPU 4298 -> 2816 s, shuffle 41.86 -> 19.09 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 2.61 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 508 -> 336 MB; with hot keys, at 1 GB of input CPU 962 -> 599 s, shuffle 5.25 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.42 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 373 -> 419 MB.

@@ -89,30 +89,30 @@ def post_like_retention(posts: DataFrame, likes: DataFrame, days: int = 7) -> Da
     """For each post, the share of its likers who like another post by its author within ``days``
     days after their first like of it.
 
-    A liker's likes of one author are put in order once, a row for each instant, and each row is told
-    when the next likes come.  After a first like the next instant counts unless only the same post
-    was liked then; in that case the first instant after that run of likes does.  So no like is paired
-    with others, however many a user gives.
+    Likes are marked as the liker's first of their post before they meet the posts.  Then a liker's
+    likes of one author are brought together and put in order once, the latest first, and each is told
+    when a like of another post follows: at the next instant with likes, unless only the same post was
+    liked then; in that case whatever follows that like does.  So no like is paired with others,
+    however many a user gives.
     """
     likes = with_packed_ids(likes)
+    of_post = Window.partitionBy("post_id", "liker").orderBy(F.desc("ago"))
     known = likes.where(F.col("user_id").isNotNull() & F.col("liked_at").isNotNull()).select(
-        "post_id", F.col("user_id").alias("liker"), F.unix_micros("liked_at").alias("at"))
-    authors = with_packed_ids(posts.select("id", "user_id")).distinct()
-    liked = split_hot_join(known, authors, "post_id", "id", counted=likes)
-    order = Window.partitionBy("liker", "user_id").orderBy(F.desc("at"))
-    only = F.when(F.min("post_id") == F.max("post_id"), F.min("post_id")).alias("only")
-    instants = liked.groupBy("liker", "user_id", "at").agg(only)
-    begins = ~F.coalesce(F.lead("only").over(order) == F.col("only"), F.lit(False))
-    later = order.rowsBetween(Window.unboundedPreceding, -1)
-    instants = (instants.withColumn("run_start", F.when(begins, F.col("at")))
-                .withColumn("run_after", F.last("run_start", ignorenulls=True).over(later))
-                .select("liker", "user_id", "at", F.lag("at").over(order).alias("next_at"),
-                        F.lag("only").over(order).alias("next_only"),
-                        F.lag("run_after").over(order).alias("next_run")))
-    starts = liked.groupBy("liker", "user_id", "post_id").agg(F.min("at").alias("at"))
-    back = F.when(F.col("next_only") == F.col("post_id"), F.col("next_run")).otherwise(F.col("next_at"))
-    returns = F.count(F.when(back - F.col("at") <= days * MICROS_PER_DAY, 1))
-    return (starts.join(instants, ["liker", "user_id", "at"]).groupBy("post_id", "user_id")
+        "post_id", F.col("user_id").alias("liker"), (-F.unix_micros("liked_at")).alias("ago")).withColumn(
+        "is_first", F.row_number().over(of_post) == 1)
+    authors = with_packed_ids(posts.where(F.col("user_id").isNotNull()).select("id", "user_id")).distinct()
+    # The windows below all keep to these partitions and to one sorting.
+    liked = split_hot_join(known, authors, "post_id", "id", counted=likes).repartition("liker", "user_id")
+    instant = Window.partitionBy("liker", "user_id", "ago")
+    later = (Window.partitionBy("liker", "user_id").orderBy("ago")
+             .rangeBetween(Window.unboundedPreceding, -1))
+    only = F.when(F.min("post_id").over(instant) == F.max("post_id").over(instant), F.col("post_id"))
+    followed = (liked.withColumn("only", only)
+                .withColumns({"next_ago": F.last("ago").over(later), "next_only": F.last("only").over(later)})
+                .withColumn("other", F.when(~F.col("next_only").eqNullSafe(F.col("post_id")), F.col("next_ago")))
+                .withColumn("back", F.coalesce("other", F.last("other", ignorenulls=True).over(later))))
+    returns = F.count(F.when(F.col("ago") - F.col("back") <= days * MICROS_PER_DAY, 1))
+    return (followed.where("is_first").groupBy("post_id", "user_id")
             .agg(F.count(F.lit(1)).alias("likers"), returns.alias("returning_likers"))
             .withColumns({"post_id": unpacked_id("post_id"), "user_id": unpacked_id("user_id"),
                           "retention": F.col("returning_likers") / F.col("likers")}))

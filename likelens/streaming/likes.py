@@ -44,7 +44,9 @@ class UniqueLikeLog:
     """Every like id seen so far, once, with the wanted columns, stored under ``path/batch_id=<n>``.
 
     All micro-batches are stored in the same buckets by id, so that looking up earlier ids reads the
-    log in place: only the new likes are shuffled, however long the log has grown.
+    log in place: only the new likes are shuffled, however long the log has grown.  Each like has
+    its UTC day beside it, and likes without one have files of their own, so that files without a
+    wanted day are left unread.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: list[str] = COUNTED_COLUMNS):
@@ -56,8 +58,10 @@ class UniqueLikeLog:
     @cached_property
     def buckets(self) -> int:
         """How many buckets the log has: as many as the session that began it had shuffle partitions."""
-        known = BatchLedger(self.spark, f"{self.path}_buckets")
+        known = BatchLedger(self.spark, f"{self.path}_dated_buckets")
         if not known.done():
+            if self.ledger.done():
+                raise ValueError(f"{self.path} was begun by an earlier version; start with a new state folder")
             known.record(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return int(known.done().pop())
 
@@ -72,19 +76,20 @@ class UniqueLikeLog:
         earlier = sorted(self.ledger.done() - {key})
         target = f"{self.path}/batch_id={key}"
         with self._tables() as (log, added):
-            fresh = self._unseen(rows, log, earlier)
-            fresh.write.mode("overwrite").format("parquet").bucketBy(self.buckets, "id") \
+            fresh = self._unseen(rows, log, earlier).withColumns(
+                {"day": utc_day("liked_at"), "dated": F.col("liked_at").isNotNull()})
+            fresh.write.mode("overwrite").format("parquet").partitionBy("dated").bucketBy(self.buckets, "id") \
                 .option("path", target).saveAsTable(added)
         self.ledger.record(key)
-        return self.spark.read.schema(self.schema).parquet(target)
+        return self._logged([key])
 
     def _unseen(self, rows: DataFrame, log: str, earlier: list[str]) -> DataFrame:
         """The distinct ``rows`` whose ids the ``earlier`` micro-batches lack; ``log`` names a table to make."""
         fresh = rows.repartition(self.buckets, "id").distinct()
         if not earlier:
             return fresh
-        self.spark.sql(f"CREATE TABLE {log} ({self.schema.toDDL()}, batch_id STRING) USING parquet "
-                       f"PARTITIONED BY (batch_id) CLUSTERED BY (id) INTO {self.buckets} BUCKETS "
+        self.spark.sql(f"CREATE TABLE {log} ({self.schema.toDDL()}, day DATE, batch_id STRING, dated BOOLEAN) "
+                       f"USING parquet PARTITIONED BY (batch_id, dated) CLUSTERED BY (id) INTO {self.buckets} BUCKETS "
                        f"LOCATION '{self.path}'")
         self.spark.catalog.recoverPartitions(log)
         seen = self.spark.table(log).where(F.col("batch_id").isin(earlier) & self._same_days(rows))
@@ -112,23 +117,29 @@ class UniqueLikeLog:
         return self._logged(done) if done else self.spark.createDataFrame([], self.schema)
 
     def _logged(self, batches: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/batch_id={key}" for key in batches])
+        files = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return files.parquet(*[f"{self.path}/batch_id={key}" for key in batches]).select(*self.schema.names)
 
     @staticmethod
     def _same_days(rows: DataFrame) -> Column:
-        """True for likes of the UTC days that ``rows`` have, where copies of these can be.
+        """True for logged likes of the UTC days that ``rows`` have, where copies of these can be.
 
-        The range of the days comes first: by it, whole files are left unread.
+        Days less than a week apart also make up ranges, by which files can be left unread.  So a late
+        like opens files around its own day, but not all files since then.
         """
-        days = [day for day, in rows.select(utc_day("liked_at")).distinct().collect()]
-        dated = sorted(day for day in days if day is not None)
-        same = F.col("liked_at").isNull() if None in days else F.lit(False)
-        if dated:
-            first, end = (dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-                          for day in (dated[0], dated[-1] + dt.timedelta(days=1)))
-            same |= (F.col("liked_at") >= F.lit(first)) & (F.col("liked_at") < F.lit(end)) \
-                & utc_day("liked_at").isin(dated)
-        return same
+        days = {day for day, in rows.select(utc_day("liked_at")).distinct().collect()}
+        undated = F.col("day").isNull() if None in days else F.lit(False)
+        ranges: list[list[dt.date]] = []
+        for day in sorted(days - {None}):
+            if ranges and day - ranges[-1][-1] < dt.timedelta(days=7):
+                ranges[-1].append(day)
+            else:
+                ranges.append([day])
+        near, same = undated, undated
+        for dated in ranges:
+            near |= F.col("day").between(dated[0], dated[-1])
+            same |= F.col("day").isin(dated)
+        return near & same
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -6,6 +6,8 @@ import collections
 import datetime as dt
 import tempfile
 
+import pytest
+
 from likelens.plans import social
 from likelens.streaming import likes as streams
 from likelens.streaming import text as text_streams
@@ -54,6 +56,7 @@ def test_unique_likes_of_many_days_share_files(spark):
 
 def test_looking_up_earlier_ids_leaves_the_log_in_place(spark):
     """Only the new likes are shuffled; likes without an id are never taken for copies of one another."""
+    tables = spark.catalog.listTables()
     log = streams.UniqueLikeLog(spark, f"{tempfile.mkdtemp(prefix='likelens-log-')}/unique_likes")
     likes = likes_df(spark, [*daily_series(spark, "p1", [3, 4]), (None, "p1", "u1", ts(2024, 1, 2))])
     log.add(likes, 0)
@@ -67,7 +70,28 @@ def test_looking_up_earlier_ids_leaves_the_log_in_place(spark):
         assert [row.id for row in again.add(likes, 1).collect()] == [None]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert log.rows().count() == 9 and not spark.catalog.listTables()
+    assert log.rows().count() == 9 and spark.catalog.listTables() == tables
+
+
+def test_looking_up_earlier_ids_leaves_other_days_unread(spark):
+    """Neither likes without a time nor a late one open the files of all days."""
+    log = streams.UniqueLikeLog(spark, f"{tempfile.mkdtemp(prefix='likelens-log-')}/unique_likes")
+    months = [daily_series(spark, f"p{month}", [2, 2], month=month) for month in (1, 2, 3)]
+    for k, rows in enumerate(months):
+        log.add(likes_df(spark, [*rows, (f"untimed-{k}", "p1", "u1", None)]), k)
+    likes = likes_df(spark, [months[0][0], *months[2], ("untimed-1", "p1", "u1", None), ("new", "p1", "u1", None)])
+    seen = spark.read.parquet(log.path).where(log._same_days(likes)).select("id")
+    assert seen.count() == 2 + 4 + 3 and len(seen.collect()) == 9
+    scan = seen._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 4 + 4 + 3  # none of February
+    assert [row.id for row in log.add(likes, 3).collect()] == ["new"]
+
+
+def test_a_log_without_days_is_not_taken_for_an_empty_one(spark):
+    log = streams.UniqueLikeLog(spark, f"{tempfile.mkdtemp(prefix='likelens-log-')}/unique_likes")
+    log.ledger.record("0")
+    with pytest.raises(ValueError, match="earlier version"):
+        log.add(likes_df(spark, daily_series(spark, "p1", [1])), 1)
 
 
 def test_daily_counts(spark):
